@@ -9,8 +9,9 @@ functions accept every parameter.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from learnlake.plans import clickstream
+from learnlake.plans import clickstream, members
 from learnlake.sources.logs import parse_action_log, parse_ad_clicks
 from learnlake.tables import read_table
 
@@ -71,3 +72,78 @@ def oversample_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repartition_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     actions = parse_action_log(read_table(spark, tables_dir, "action_log"))
     return clickstream.redistribute(actions.select("session_id", "line"), n=8, keys=["session_id"])
+
+
+# --- member warehouse ------------------------------------------------------
+
+def _latest_dt(df: DataFrame) -> str:
+    """The latest business day present in ``df`` (one aggregate row)."""
+    return df.where(F.col("dt").rlike("^[0-9]{8}$")).agg(F.max("dt")).first()[0]
+
+
+def _member_inputs(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    member_feed = read_table(spark, tables_dir, "member_feed")
+    dim_feed = read_table(spark, tables_dir, "dim_feed")
+    return {
+        "members": members.ingest_member(member_feed),
+        "registrations": members.ingest_registration(member_feed),
+        "payments": members.ingest_member_payment(member_feed),
+        "ads": members.ingest_ad(dim_feed),
+        "websites": members.ingest_website(dim_feed),
+        "vip_levels": members.ingest_vip_level(dim_feed),
+    }
+
+
+def _profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _member_inputs(spark, tables_dir)
+    return members.member_profile(dt=_latest_dt(t["members"]), **t)
+
+
+def ingest_member(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return members.ingest_member(read_table(spark, tables_dir, "member_feed"))
+
+
+def ingest_registration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return members.ingest_registration(read_table(spark, tables_dir, "member_feed"))
+
+
+def member_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _profile(spark, tables_dir)
+
+
+def member_count_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return members.member_count_reports(_profile(spark, tables_dir))
+
+
+def top_paying_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return members.top_paying_members(_profile(spark, tables_dir), n=3)
+
+
+def member_payment_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _member_inputs(spark, tables_dir)
+    history = members.payment_history(t["payments"], t["vip_levels"], _latest_dt(t["payments"]))
+    return history.drop("day_paymoney")
+
+
+def member_payment_cogroup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    feed = read_table(spark, tables_dir, "member_feed")
+    return members.member_payment_cogroup(members.ingest_member_payment(feed), members.ingest_registration(feed))
+
+
+def distinct_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return members.distinct_feed_lines(read_table(spark, tables_dir, "member_feed"))
+
+
+def sum_of_daily_max_payment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    feed = read_table(spark, tables_dir, "member_feed")
+    return members.sum_of_daily_max_payment(members.ingest_member_payment(feed))
+
+
+def payment_totals_for_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    payments = members.ingest_member_payment(read_table(spark, tables_dir, "member_feed"))
+    days = [r[0] for r in payments.select("dt").distinct().orderBy(F.col("dt").desc()).limit(3).collect()]
+    return members.payment_totals_for_days(payments, days)
+
+
+def registration_source_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return members.registration_source_map(members.ingest_registration(read_table(spark, tables_dir, "member_feed")))
