@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from learnlake.plans import clickstream, members
+from learnlake.operators.udaf import mean_by_key, register_user_mean
+from learnlake.plans import clickstream, exams, members
+from learnlake.sources import feeds as fd
 from learnlake.sources.logs import parse_action_log, parse_ad_clicks
 from learnlake.tables import read_table
 
@@ -147,3 +149,92 @@ def payment_totals_for_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def registration_source_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     return members.registration_source_map(members.ingest_registration(read_table(spark, tables_dir, "member_feed")))
+
+
+# --- exam warehouse --------------------------------------------------------
+
+def _exam_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    return exams.ingest_exam_feeds(read_table(spark, tables_dir, "dim_feed"),
+                                   read_table(spark, tables_dir, "answer_feed"))
+
+
+def ingest_answer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fd.ingest(read_table(spark, tables_dir, "answer_feed"), fd.ANSWER)
+
+
+def ingest_question(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fd.ingest(read_table(spark, tables_dir, "dim_feed"), fd.QUESTION)
+
+
+def _dim_query(base: str, build):
+    def run(spark: SparkSession, tables_dir: str) -> DataFrame:
+        t = _exam_tables(spark, tables_dir)
+        return build(t, _latest_dt(t[base]))
+    return run
+
+
+def chapter_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _dim_query("chapter", exams.chapter_dim)(spark, tables_dir)
+
+
+def course_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _dim_query("site_course", exams.course_dim)(spark, tables_dir)
+
+
+def major_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _dim_query("major", exams.major_dim)(spark, tables_dir)
+
+
+def paper_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _dim_query("paper_view", exams.paper_dim)(spark, tables_dir)
+
+
+def question_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _dim_query("question", exams.question_dim)(spark, tables_dir)
+
+
+def questions_per_point(spark: SparkSession, tables_dir: str) -> DataFrame:
+    links = fd.ingest(read_table(spark, tables_dir, "dim_feed"), fd.POINT_QUESTION)
+    return exams.questions_per_point(links, _latest_dt(links))
+
+
+def _report(name: str):
+    def run(spark: SparkSession, tables_dir: str) -> DataFrame:
+        t = _exam_tables(spark, tables_dir)
+        dt = _latest_dt(t["answer"])
+        return exams.exam_reports(t["answer"], exams.exam_dims(t, dt), dt)[name]
+    return run
+
+
+def paper_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _report("paper_averages")(spark, tables_dir)
+
+
+def paper_score_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _report("paper_score_range")(spark, tables_dir)
+
+
+def paper_top_scorers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _report("paper_top_scorers")(spark, tables_dir)
+
+
+def paper_bottom_scorers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _report("paper_bottom_scorers")(spark, tables_dir)
+
+
+def paper_score_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _report("paper_score_bands")(spark, tables_dir)
+
+
+def paper_pass_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _report("paper_pass_rate")(spark, tables_dir)
+
+
+def question_error_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _report("question_error_rate")(spark, tables_dir)
+
+
+def user_defined_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    register_user_mean(spark)
+    answers = fd.ingest(read_table(spark, tables_dir, "answer_feed"), fd.ANSWER)
+    return mean_by_key(answers, "paperviewid", "spendtime", "mean_spendtime")
