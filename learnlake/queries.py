@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnlake.operators.udaf import mean_by_key, register_user_mean
-from learnlake.plans import clickstream, exams, members
+from learnlake.plans import clickstream, exams, members, metrics, sales
 from learnlake.sources import feeds as fd
+from learnlake.sources import topics
 from learnlake.sources.logs import parse_action_log, parse_ad_clicks
 from learnlake.tables import read_table
 
@@ -238,3 +239,89 @@ def user_defined_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     register_user_mean(spark)
     answers = fd.ingest(read_table(spark, tables_dir, "answer_feed"), fd.ANSWER)
     return mean_by_key(answers, "paperviewid", "spendtime", "mean_spendtime")
+
+
+# --- course sales ----------------------------------------------------------
+
+def sales_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    sale_feed = read_table(spark, tables_dir, "sale_feed")
+    carts = sales.ingest_cart(sale_feed)
+    return sales.sales_detail(sales.ingest_sale_course(read_table(spark, tables_dir, "dim_feed")), carts,
+                              sales.ingest_course_payment(sale_feed), _latest_dt(carts))
+
+
+# --- live metrics (batch form over stored records) --------------------------
+
+def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "topic_records")
+
+
+def registrations_sliding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.registrations_sliding(topics.parse_registrations(_records(spark, tables_dir)))
+
+
+def registrations_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.registrations_total(topics.parse_registrations(_records(spark, tables_dir)))
+
+
+def question_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.question_history(topics.parse_answers(_records(spark, tables_dir)))
+
+
+def knowledge_mastery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.knowledge_mastery(topics.parse_answers(_records(spark, tables_dir)), questions=30)
+
+
+def knowledge_mastery_transactional(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.knowledge_mastery(topics.parse_answers(_records(spark, tables_dir)), questions=30)
+
+
+def page_view_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.page_view_totals(topics.parse_page_views(_records(spark, tables_dir)))
+
+
+def page_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.page_funnel(topics.parse_page_views(_records(spark, tables_dir)), pages=(1, 2, 3))
+
+
+def province_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.province_totals(topics.parse_page_views(_records(spark, tables_dir)),
+                                   read_table(spark, tables_dir, "ip_blocks"))
+
+
+def top_provinces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.top_provinces(province_totals(spark, tables_dir), k=3)
+
+
+def page_view_provinces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.page_view_provinces(topics.parse_page_views(_records(spark, tables_dir)),
+                                       read_table(spark, tables_dir, "ip_blocks"))
+
+
+def video_watch_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.video_watch_time(topics.parse_plays(_records(spark, tables_dir)))
+
+
+def watched_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.watched_intervals(topics.parse_plays(_records(spark, tables_dir)))
+
+
+def watch_time_by_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.watch_time_by_dimension(topics.parse_plays(_records(spark, tables_dir)))
+
+
+def topic_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _records(spark, tables_dir).select("topic", "kafka_partition", "kafka_offset", "ts", "value")
+
+
+def stream_error_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.error_lines(_records(spark, tables_dir))
+
+
+def stream_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.word_count_by_slice(_records(spark, tables_dir), "3 seconds")
+
+
+def publish_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    records = _records(spark, tables_dir)
+    return records.select("topic", "value")
