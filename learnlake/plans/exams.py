@@ -31,11 +31,32 @@ REPORTS = ("paper_averages", "paper_score_range", "paper_top_scorers", "paper_bo
            "paper_score_bands", "paper_pass_rate", "question_error_rate")
 
 
-def ingest_exam_feeds(dim_feed: DataFrame, answer_feed: DataFrame) -> dict[str, DataFrame]:
-    """Accepted rows of the sixteen exam dimension feeds and the answer feed, by feed name."""
-    out = {spec.name: fd.ingest(dim_feed, spec) for spec in fd.EXAM_FEEDS if spec.table == "dim_feed"}
-    out["answer"] = fd.ingest(answer_feed, fd.ANSWER)
-    return out
+class ExamFeeds(Mapping):
+    """Accepted rows of the sixteen exam dimension feeds and the answer feed, by feed name.
+
+    Each feed's plan is built on first use, so a job pays only for the feeds it reads.
+    """
+
+    def __init__(self, dim_feed: DataFrame, answer_feed: DataFrame):
+        self._tables = {"dim_feed": dim_feed, "answer_feed": answer_feed}
+        self._built: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._built:
+            spec = fd.ALL_FEEDS[name]
+            self._built[name] = fd.ingest(self._tables[spec.table], spec)
+        return self._built[name]
+
+    def __iter__(self):
+        return iter(spec.name for spec in fd.EXAM_FEEDS)
+
+    def __len__(self) -> int:
+        return len(fd.EXAM_FEEDS)
+
+
+def ingest_exam_feeds(dim_feed: DataFrame, answer_feed: DataFrame) -> ExamFeeds:
+    """Accepted rows of the exam feeds, built lazily by feed name."""
+    return ExamFeeds(dim_feed, answer_feed)
 
 
 def _day(df: DataFrame, dt: str) -> DataFrame:

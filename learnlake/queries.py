@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnlake.operators.udaf import mean_by_key, register_user_mean
-from learnlake.plans import clickstream, exams, members, metrics, sales
+from learnlake.plans import clickstream, exams, loading, members, metrics, sales, warehouse
+from learnlake.session import scratch_path, warehouse_dir
+from learnlake.sources import files
 from learnlake.sources import feeds as fd
 from learnlake.sources import topics
 from learnlake.sources.logs import parse_action_log, parse_ad_clicks
@@ -325,3 +327,90 @@ def stream_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 def publish_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = _records(spark, tables_dir)
     return records.select("topic", "value")
+
+
+# --- load jobs -------------------------------------------------------------
+
+def _landing(spark: SparkSession, tables_dir: str, names) -> dict[str, DataFrame]:
+    return {n: read_table(spark, tables_dir, n) for n in names}
+
+
+def member_detail_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    landing = _landing(spark, tables_dir, ["member_feed", "dim_feed"])
+    return loading.load_feeds(spark, fd.MEMBER_FEEDS, landing, warehouse_dir(spark))
+
+
+def exam_detail_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    landing = _landing(spark, tables_dir, ["dim_feed", "answer_feed"])
+    return loading.load_feeds(spark, fd.EXAM_FEEDS, landing, warehouse_dir(spark))
+
+
+def sales_detail_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    landing = _landing(spark, tables_dir, ["dim_feed", "sale_feed"])
+    return loading.load_feeds(spark, fd.SALE_FEEDS, landing, warehouse_dir(spark))
+
+
+def exam_wide_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _exam_tables(spark, tables_dir)
+    return warehouse.build_exam_wide(spark, t, _latest_dt(t["answer"]), warehouse_dir(spark))
+
+
+def exam_reports_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _exam_tables(spark, tables_dir)
+    return warehouse.run_exam_reports(spark, t, _latest_dt(t["answer"]), warehouse_dir(spark))
+
+
+# --- files and tables --------------------------------------------------------
+
+def csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = scratch_path(spark, "cities-csv")
+    files.write_csv(read_table(spark, tables_dir, "city_dim"), path, sep=",", header=True)
+    return files.scan_csv(spark, path, sep=",", header=True)
+
+
+def merged_schema_read(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = scratch_path(spark, "products-merged")
+    products = read_table(spark, tables_dir, "product_dim")
+    products.where(F.col("product_id") % 2 == 1).select("product_id", "product_name") \
+        .write.parquet(f"{path}/key=1")
+    products.where(F.col("product_id") % 2 == 0).select("product_id", "extend_info") \
+        .write.parquet(f"{path}/key=2")
+    return files.scan_merged_schema(spark, path).select("product_id", "product_name", "extend_info", "key")
+
+
+def orc_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = scratch_path(spark, "products-orc")
+    files.write_orc(read_table(spark, tables_dir, "product_dim"), path, bloom_columns=["product_id"])
+    return spark.read.orc(path)
+
+
+def text_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = scratch_path(spark, "ad-clicks-text")
+    files.write_text(read_table(spark, tables_dir, "ad_click_log"), path, column="line")
+    return files.scan_text(spark, path)
+
+
+def compacted_write(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = scratch_path(spark, "answers-compacted")
+    answers = fd.ingest(read_table(spark, tables_dir, "answer_feed"), fd.ANSWER).select(
+        "userid", "paperviewid", "questionid", "score", "spendtime", "dt", "dn")
+    files.write_compacted(answers, path, ["dt"], files_per_partition=4, codec="zstd")
+    return spark.read.parquet(path).select("userid", "paperviewid", "questionid", "score", "spendtime", "dt", "dn")
+
+
+def catalog_table_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    products = read_table(spark, tables_dir, "product_dim")
+    scanned = files.managed_table_roundtrip(products, "product_managed")
+    path = scratch_path(spark, "products-external")
+    products.write.parquet(path)
+    table = "product_external_" + path.rsplit("-", 1)[-1][:12]
+    external = files.external_table(spark, table, path)
+    if scanned != external.count():
+        raise RuntimeError("managed and external scans disagree")
+    return external
+
+
+def json_schema_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = scratch_path(spark, "member-feed-json")
+    files.write_text(read_table(spark, tables_dir, "member_feed"), path, column="line")
+    return files.scan_json(spark, path)

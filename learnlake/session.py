@@ -69,10 +69,10 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def warehouse_dir(spark: SparkSession) -> str:
     """Root of the layered warehouse (``dwd``, ``dws``, ``ads``).
 
-    Taken from ``learnlake.warehouse.dir`` when set, else a ``learnlake``
+    Taken from ``spark.learnlake.warehouse.dir`` when set, else a ``learnlake``
     folder inside ``spark.sql.warehouse.dir``.
     """
-    root = spark.conf.get("learnlake.warehouse.dir", None)
+    root = spark.conf.get("spark.learnlake.warehouse.dir", None)
     if root:
         return root
     base = spark.conf.get("spark.sql.warehouse.dir")

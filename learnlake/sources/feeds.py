@@ -183,52 +183,73 @@ def feed_lines(table: DataFrame, spec: FeedSpec) -> DataFrame:
     return table.select("line")
 
 
+def parse_once(df: DataFrame, parsed: Column, name: str) -> DataFrame:
+    """Add ``parsed`` as column ``name``, evaluated exactly once per row.
+
+    Filters on fields of a parsed struct would otherwise be pushed below the
+    projection and repeat the whole JSON parse for every field they test.
+    A one-element ``explode`` is a generator, which predicates on its output
+    cannot be pushed through.
+    """
+    return df.select("*", F.explode(F.array(parsed)).alias(name))
+
+
 def _raw_schema(spec: FeedSpec) -> T.StructType:
     keys = list(dict.fromkeys(k for f in spec.fields for k in f.json_keys))
     return T.StructType([T.StructField(k, T.StringType()) for k in keys]
                         + [T.StructField(CORRUPT, T.StringType())])
 
 
-def _raw_value(parsed: Column, f: Field) -> Column:
-    values = [parsed[k] for k in f.json_keys]
-    return values[0] if len(values) == 1 else F.coalesce(*values)
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _raw_sql(f: Field) -> str:
+    values = [f"_j.{_q(k)}" for k in f.json_keys]
+    return values[0] if len(values) == 1 else f"coalesce({', '.join(values)})"
 
 
-def _typed(raw: Column, f: Field) -> tuple[Column, Column]:
-    """(typed value, is-bad flag) for one field."""
+def _typed_sql(f: Field) -> tuple[str, str | None]:
+    """(typed value, is-bad condition) for one field, as Spark SQL text."""
+    raw = _raw_sql(f)
     if f.kind == "int":
-        bad = raw.isNotNull() & ~F.coalesce(is_integer_text(raw), F.lit(False))
-        return F.coalesce(raw.try_cast("bigint"), F.lit(0).cast("bigint")), bad
+        return (f"coalesce(try_cast({raw} AS BIGINT), 0L)",
+                f"({raw} IS NOT NULL AND NOT coalesce({raw} RLIKE '^-?[0-9]+$' "
+                f"AND try_cast({raw} AS BIGINT) IS NOT NULL, false))")
     if f.kind == "dec":
-        value = raw.try_cast(f.spark_type)
-        bad = raw.isNotNull() & (~F.coalesce(is_plain_decimal_text(raw), F.lit(False)) | value.isNull())
-        return value, bad
+        t = f"DECIMAL({f.precision},{f.scale})"
+        return (f"try_cast({raw} AS {t})",
+                f"({raw} IS NOT NULL AND NOT coalesce({raw} RLIKE '^-?[0-9]+(\\\\.[0-9]+)?$' "
+                f"AND try_cast({raw} AS {t}) IS NOT NULL, false))")
     if f.kind == "ts":
-        value = F.try_to_timestamp(raw, F.lit(TIME_FORMAT)).cast("timestamp_ntz")
-        return value, raw.isNotNull() & value.isNull()
-    return raw, F.lit(False)
+        value = f"CAST(try_to_timestamp({raw}, '{TIME_FORMAT}') AS TIMESTAMP_NTZ)"
+        return value, f"({raw} IS NOT NULL AND {value} IS NULL)"
+    return raw, None
 
 
 def parse_feed(lines: DataFrame, spec: FeedSpec) -> DataFrame:
     """Parse raw feed lines into typed columns plus ``accepted`` and the raw ``line``.
 
     Every input line gives exactly one output row, so accepted plus rejected
-    rows always equal the lines read.
+    rows always equal the lines read.  The expressions are generated as SQL
+    text, so building the plan costs a handful of calls however wide the
+    feed is.
     """
-    parsed = F.from_json(F.col("line"), _raw_schema(spec),
-                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    staged = lines.select("line", parsed.alias("_j"))
-    j = F.col("_j")
-    ok = j.isNotNull() & j[CORRUPT].isNull() & F.coalesce(F.trim(F.col("line")).startswith("{"), F.lit(False))
-    cols = []
+    ddl = ", ".join(f"{_q(fl.name)} STRING" for fl in _raw_schema(spec).fields)
+    parsed = (f"from_json(line, '{ddl}', map('mode', 'PERMISSIVE', "
+              f"'columnNameOfCorruptRecord', '{CORRUPT}'))")
+    staged = lines.selectExpr("line", f"explode(array({parsed})) AS _j")
+    checks = ["_j IS NOT NULL", f"_j.{CORRUPT} IS NULL", "coalesce(startswith(trim(line), '{'), false)"]
+    values = []
     for f in spec.fields:
-        raw = _raw_value(j, f)
-        value, bad = _typed(raw, f)
-        ok = ok & ~F.coalesce(bad, F.lit(False))
+        value, bad = _typed_sql(f)
+        values.append(f"{value} AS {_q(f.name)}")
+        if bad:
+            checks.append(f"NOT coalesce({bad}, false)")
         if f.name in spec.required:
-            ok = ok & raw.isNotNull()
-        cols.append(value.alias(f.name))
-    return staged.select(*cols, F.coalesce(ok, F.lit(False)).alias("accepted"), "line")
+            checks.append(f"{_raw_sql(f)} IS NOT NULL")
+    accepted = f"coalesce({' AND '.join(checks)}, false) AS accepted"
+    return staged.selectExpr(*values, accepted, "line")
 
 
 def accepted_rows(parsed: DataFrame, spec: FeedSpec) -> DataFrame:

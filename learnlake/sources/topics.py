@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from learnlake.functions import decode_platform, floor_div, is_integer_text, strip_trailing
+from learnlake.sources.feeds import parse_once
 
 RECORD_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()),
@@ -75,7 +76,8 @@ def _int_or_null(c: Column) -> Column:
 def parse_page_views(records: DataFrame) -> DataFrame:
     """Page views whose JSON object has an integer ``page_id``; other records are dropped one by one."""
     j = _json_object(F.col("value"), _VIEW_KEYS)
-    staged = _topic(records, "page_view").select("kafka_partition", "kafka_offset", "ts", j.alias("j"))
+    staged = parse_once(_topic(records, "page_view").select("kafka_partition", "kafka_offset", "ts", "value"),
+                        j, "j")
     ok = (F.col("j").isNotNull() & F.col("j._corrupt_record").isNull()
           & F.coalesce(is_integer_text(F.col("j.page_id")), F.lit(False)))
     return staged.where(ok).select(
@@ -94,8 +96,8 @@ def parse_plays(records: DataFrame, keep_rejected: bool = False) -> DataFrame:
     of being filtered.
     """
     j = _json_object(F.col("value"), _PLAY_INTS + ("sourceType",))
-    staged = _topic(records, "course_learn").select("kafka_partition", "kafka_offset", F.col("ts").alias("arrival"),
-                                                    "value", j.alias("j"))
+    staged = parse_once(_topic(records, "course_learn").select("topic", "kafka_partition", "kafka_offset",
+                                                               F.col("ts").alias("arrival"), "value"), j, "j")
     ok = F.col("j").isNotNull() & F.col("j._corrupt_record").isNull()
     cols = []
     for k in _PLAY_INTS:
