@@ -6,6 +6,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +16,34 @@ def within_rows(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+def broadcast_if_small(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
+
+    The side is persisted first, so the size check and the join that follows
+    read it once.  Above the bound the join falls back to a shuffle join
+    (with adaptive skew handling), so a lookup that outgrows memory still works.
+    """
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    return F.broadcast(kept) if within_rows(kept, max_rows) else kept
+
+
+def broadcast_all_if_small(tables: dict[str, DataFrame], max_rows: int = 2_000_000) -> dict[str, DataFrame]:
+    """``broadcast_if_small`` for several lookups, with all size checks in one job."""
+    kept = {name: df.persist(StorageLevel.MEMORY_AND_DISK) for name, df in tables.items()}
+    sizes = None
+    for name, df in kept.items():
+        one = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("name"), "n")
+        sizes = one if sizes is None else sizes.unionByName(one)
+    bounded = {r["name"] for r in sizes.collect() if r["n"] <= max_rows} if sizes is not None else set()
+    return {name: (F.broadcast(df) if name in bounded else df) for name, df in kept.items()}
+
+
+def join_lookup(fact: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner",
+                max_rows: int = 2_000_000) -> DataFrame:
+    """Join a large ``fact`` to a lookup table, broadcasting the lookup behind a size check."""
+    return fact.join(broadcast_if_small(lookup, max_rows), list(on), how)
+
+
 def join_broadcast(fact: DataFrame, dim: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join copying ``dim`` to every task; only for a side whose size is bounded."""
     return fact.join(F.broadcast(dim), list(on), how)

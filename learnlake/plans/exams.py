@@ -8,8 +8,9 @@ course several subjects), which multiplies the answer volume.
 
 The reports therefore never build that product for aggregates: every
 dimension is reduced to a *multiplicity* per key, the answers are joined to
-those small tables, and counts, sums and means are weighted by the product
-of multiplicities.  The result equals aggregating the materialised detail,
+those small tables (broadcast behind a row-count check, so the answers are
+never shuffled for the lookups), and counts, sums and means are weighted by
+the product of multiplicities.  The result equals aggregating the materialised detail,
 at the cost of one pass over the answers.  Only the top/bottom scorer
 reports, whose output is one row per detail row, expand the answers they
 keep - after filtering them to the best scores.
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from learnlake.functions import band_values, div_half_up, ratio_decimal
+from learnlake.operators.joins import broadcast_all_if_small
 from learnlake.operators.ranking import top_distinct_values
 from learnlake.sources import feeds as fd
 
@@ -201,10 +203,12 @@ def weighted_answers(answers: DataFrame, dims: Mapping[str, DataFrame], dt: str)
     carries several names appears once per name.
     """
     out = _day(answers, dt)
+    mults = {}
     for name, key in DIM_KEYS.items():
         keys = [key, "dn", "paperviewname"] if name == "paper" else [key, "dn"]
-        mult = dims[name].groupBy(*keys).agg(F.count(F.lit(1)).alias(f"_m_{name}"))
-        out = out.join(mult, [key, "dn"])
+        mults[name] = dims[name].groupBy(*keys).agg(F.count(F.lit(1)).alias(f"_m_{name}"))
+    for name, mult in broadcast_all_if_small(mults).items():
+        out = out.join(mult, [DIM_KEYS[name], "dn"])
     w = F.lit(1).cast("bigint")
     for name in DIM_KEYS:
         w = w * F.col(f"_m_{name}")
@@ -240,8 +244,9 @@ def paper_score_range(weighted: DataFrame) -> DataFrame:
 def matched_answers(answers: DataFrame, dims: Mapping[str, DataFrame], dt: str) -> DataFrame:
     """Answers of ``dt`` that match every dimension (semi-joins; answers are not multiplied)."""
     out = _day(answers, dt)
+    keys = broadcast_all_if_small({n: dims[n].select(k, "dn").distinct() for n, k in DIM_KEYS.items()})
     for name, key in DIM_KEYS.items():
-        out = out.join(dims[name].select(key, "dn"), [key, "dn"], "left_semi")
+        out = out.join(keys[name], [key, "dn"], "left_semi")
     return out
 
 
@@ -256,8 +261,9 @@ def _scorers(answers: DataFrame, dims: Mapping[str, DataFrame], dt: str, n: int,
         "question": [],
     }
     rows = best
+    lookups = broadcast_all_if_small({n: dims[n].select(k, "dn", *names[n]) for n, k in DIM_KEYS.items()})
     for name, key in DIM_KEYS.items():
-        rows = rows.join(dims[name].select(key, "dn", *names[name]), [key, "dn"])
+        rows = rows.join(lookups[name], [key, "dn"])
     return rows.select("userid", "paperviewid", "paperviewname", "chaptername", "pointname", "sitecoursename",
                        "coursename", "majorname", "shortname", "papername", "score", "rk", "dt", "dn")
 
