@@ -62,9 +62,17 @@ def ingest_vip_level(dim_feed: DataFrame) -> DataFrame:
     return fd.ingest(dim_feed, fd.VIP_LEVEL)
 
 
+def _smallest(cols: Sequence[str]):
+    """The smallest row of ``cols`` in column order, NULL ranking after every value in each column."""
+    fields = []
+    for i, c in enumerate(cols):
+        fields += [F.col(c).isNull().alias(f"_n{i}"), F.col(c).alias(c)]
+    return F.min(F.struct(*fields))
+
+
 def _one_per_key(df: DataFrame, keys: Sequence[str], cols: Sequence[str], name: str = "_row") -> DataFrame:
-    """One deterministic row per key: the smallest struct of ``cols``."""
-    return df.groupBy(*keys).agg(F.min(F.struct(*cols)).alias(name)).select(*keys, f"{name}.*")
+    """One deterministic row per key: its smallest row, preferring filled values over NULL."""
+    return df.groupBy(*keys).agg(_smallest(cols).alias(name)).select(*keys, *[F.col(f"{name}.{c}") for c in cols])
 
 
 def member_profile(members: DataFrame, registrations: DataFrame, ads: DataFrame, websites: DataFrame,
@@ -83,9 +91,8 @@ def member_profile(members: DataFrame, registrations: DataFrame, ads: DataFrame,
     day = _one_per_key(members.where(F.col("dt") == dt), ["uid", "dn"], MEMBER_COLUMNS + ["dt"])
 
     regs = registrations.withColumnRenamed("createtime", "reg_createtime")
-    reg_order = ([F.col("reg_createtime").isNull().alias("_nulltime"), F.col("reg_createtime")]
-                 + [F.col(c) for c in REG_COLUMNS if c != "reg_createtime"])
-    earliest = (regs.groupBy("uid", "dn").agg(F.min(F.struct(*reg_order)).alias("_r"))
+    reg_order = ["reg_createtime"] + [c for c in REG_COLUMNS if c != "reg_createtime"]
+    earliest = (regs.groupBy("uid", "dn").agg(_smallest(reg_order).alias("_r"))
                 .select("uid", "dn", *[F.col(f"_r.{c}").alias(c) for c in REG_COLUMNS]))
 
     ad = (_one_per_key(ads, ["adid", "dn"], ["adname"]).withColumnRenamed("adid", "ad_id"))
@@ -104,7 +111,7 @@ def member_profile(members: DataFrame, registrations: DataFrame, ads: DataFrame,
                 F.max("end_time").alias("vip_end_time"),
                 F.max("last_modify_time").alias("vip_last_modify_time"),
                 F.max("next_level").alias("vip_next_level"),
-                F.min(F.struct("vip_id", "max_free", "min_free", "operator")).alias("_low"))
+                _smallest(["vip_id", "max_free", "min_free", "operator"]).alias("_low"))
            .select("uid", "dn", "vip_level", "vip_start_time", "vip_end_time", "vip_last_modify_time",
                    "vip_next_level", F.col("_low.vip_id").alias("vip_id"),
                    F.col("_low.max_free").alias("vip_max_free"), F.col("_low.min_free").alias("vip_min_free"),
