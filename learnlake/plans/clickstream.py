@@ -17,7 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from learnlake.functions import div_half_up, floor_div, millis_between
+from learnlake.functions import floor_div, millis_between
+from learnlake.operators.aggregates import share_summary
 from learnlake.operators.ranking import top_k, top_k_per_group
 from learnlake.operators.sequence import with_next_event
 
@@ -126,11 +127,6 @@ def top_ads_per_province(clicks: DataFrame, k: int = 3) -> DataFrame:
     return top_k_per_group(counts, ["province"], [F.col("clicks").desc(), F.col("ad").asc()], k)
 
 
-def _percent_tenths_text(part, total):
-    tenths = div_half_up(part * 1000, total)
-    return F.concat(floor_div(tenths, 10).cast("string"), F.lit("."), (tenths % 10).cast("string"))
-
-
 def top_products_per_area(actions: DataFrame, products: DataFrame, cities: DataFrame,
                           k: int | None = 2) -> DataFrame:
     """Most-clicked products per sales area, with the shares of their top two cities.
@@ -151,18 +147,11 @@ def top_products_per_area(actions: DataFrame, products: DataFrame, cities: DataF
     by_product = (by_city.groupBy("area", "product_name")
                   .agg(F.sum("n").cast("bigint").alias("click_count"),
                        F.array_sort(F.collect_list(F.struct((-F.col("n")).alias("neg"),
-                                                            F.col("city_name").alias("city"),
+                                                            F.col("city_name").alias("label"),
                                                             F.col("n").alias("n")))).alias("cities")))
     if k is not None:
         by_product = top_k_per_group(by_product, ["area"], [F.col("click_count").desc()], k, method="rank")
-    top_two = F.slice("cities", 1, 2)
-    total = F.col("click_count")
-    named = F.array_join(F.transform(top_two, lambda c: F.concat(c["city"], _percent_tenths_text(c["n"], total),
-                                                                 F.lit("%"))), ", ")
-    top_sum = F.aggregate(top_two, F.lit(0).cast("bigint"), lambda acc, c: acc + c["n"])
-    remark = F.when(F.size("cities") > 2,
-                    F.concat(named, F.lit(", other "), _percent_tenths_text(total - top_sum, total), F.lit("%"))
-                    ).otherwise(named)
+    remark = share_summary(F.col("cities"), F.col("click_count"), top=2, other="other")
     return by_product.select("area", "product_name", "click_count", remark.alias("city_remark"))
 
 

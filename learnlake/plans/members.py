@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from learnlake.functions import decode_regsource, mask_phone
+from learnlake.operators.aggregates import sum_of_bucket_max
 from learnlake.operators.ranking import top_k_per_group
 from learnlake.sources import feeds as fd
 
@@ -214,11 +215,9 @@ def distinct_feed_lines(member_feed: DataFrame) -> DataFrame:
 
 def sum_of_daily_max_payment(payments: DataFrame, floor: float | None = None) -> DataFrame:
     """Per site: the sum over days of the day's largest payment, raised to ``floor`` when given."""
-    daily = (payments.where(F.col("paymoney").isNotNull())
-             .groupBy("dn", "dt").agg(F.max("paymoney").alias("top")))
-    if floor is not None:
-        daily = daily.withColumn("top", F.greatest("top", F.lit(floor).cast("decimal(10,4)")))
-    return daily.groupBy("dn").agg(F.sum("top").cast("decimal(20,4)").alias("total"))
+    floor_value = None if floor is None else F.lit(floor).cast("decimal(10,4)")
+    totals = sum_of_bucket_max(payments, ["dn"], "dt", "paymoney", floor=floor_value)
+    return totals.select("dn", F.col("total").cast("decimal(20,4)").alias("total"))
 
 
 def payment_totals_for_days(payments: DataFrame, days: Sequence[str]) -> DataFrame:

@@ -20,7 +20,10 @@ CASES = ([(n, s, ()) for n, s in test_clickstream.CASES + test_members.CASES + t
 
 @pytest.fixture(scope="module")
 def odd():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    path = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd tables beside the scale folders")
+    return path
 
 
 @pytest.fixture(scope="module")
