@@ -30,26 +30,27 @@ def with_next_event(df: DataFrame, keys: Sequence[str], time_col: str,
     keys, tiebreak, carry = list(keys), list(tiebreak), list(carry)
     bucket = "_seq_bucket"
     order_cols = [time_col] + tiebreak
-    fields = list(dict.fromkeys(order_cols + carry))
     staged = df.withColumn(
         bucket, F.floor(F.unix_micros(F.col(time_col).cast("timestamp")) / (bucket_seconds * 1_000_000)))
 
     within = Window.partitionBy(*keys, bucket).orderBy(*order_cols)
     nexts = {f"_n_{c}": F.lead(c).over(within) for c in carry}
     nexts["_is_last"] = F.lead(F.lit(True)).over(within).isNull()
+    nexts["_is_first"] = F.lag(F.lit(True)).over(within).isNull()
     staged = staged.withColumns(nexts)
 
-    # First event of every (sequence, bucket), then of the following bucket.
-    firsts = (df.withColumn(bucket, F.floor(F.unix_micros(F.col(time_col).cast("timestamp"))
-                                           / (bucket_seconds * 1_000_000)))
-              .groupBy(*keys, bucket)
-              .agg(F.min(F.struct(*[F.col(c) for c in fields])).alias("_first")))
+    # The first event of every (sequence, bucket) comes from the same window
+    # output, so the input is read and shuffled once; the bridge holds one
+    # row per bucket and pairs it with the following bucket's first event.
     following = Window.partitionBy(*keys).orderBy(bucket)
-    bridge = (firsts.withColumn("_next_first", F.lead("_first").over(following))
+    bridge = (staged.where("_is_first")
+              .select(*keys, bucket, F.struct(*[F.col(c) for c in carry]).alias("_first"))
+              .withColumn("_next_first", F.lead("_first").over(following))
               .select(*keys, bucket, "_next_first"))
 
     joined = staged.join(bridge, on=[*keys, bucket], how="left")
     out = {}
     for c in carry:
         out[f"{prefix}{c}"] = F.when(F.col("_is_last"), F.col("_next_first")[c]).otherwise(F.col(f"_n_{c}"))
-    return joined.withColumns(out).drop(bucket, "_is_last", "_next_first", *[f"_n_{c}" for c in carry])
+    return joined.withColumns(out).drop(bucket, "_is_last", "_is_first", "_next_first",
+                                        *[f"_n_{c}" for c in carry])

@@ -90,16 +90,17 @@ def page_conversion(actions: DataFrame, path: Sequence[int] = DEFAULT_PATH,
     """
     pairs = list(zip(path[:-1], path[1:]))
     pair_df = actions.sparkSession.createDataFrame(pairs, "from_page bigint, to_page bigint")
-    moves = (_session_moves(actions, bucket_seconds)
-             .where(F.col("next_page_id").isNotNull())
-             .select(F.col("page_id").alias("from_page"), F.col("next_page_id").alias("to_page"))
-             .join(F.broadcast(pair_df), ["from_page", "to_page"], "left_semi")
-             .groupBy("from_page", "to_page").agg(F.count(F.lit(1)).alias("moves")))
-    views = (actions.where(F.col("page_id").isin(list(path)))
-             .groupBy(F.col("page_id").alias("from_page")).agg(F.count(F.lit(1)).alias("views")))
+    # One pass: every view with its successor page (NULL for a session's last
+    # view); views per page and moves per pair both come from these counts.
+    counts = (_session_moves(actions, bucket_seconds)
+              .where(F.col("page_id").isin(list(path)))
+              .groupBy(F.col("page_id").alias("from_page"), F.col("next_page_id").alias("to_page"))
+              .agg(F.count(F.lit(1)).alias("n")))
+    views = counts.groupBy("from_page").agg(F.sum("n").alias("views"))
+    moves = counts.join(F.broadcast(pair_df), ["from_page", "to_page"], "inner")
     return (moves.join(views, "from_page")
             .select("from_page", "to_page",
-                    (F.col("moves").cast("double") / F.col("views").cast("double")).alias("rate")))
+                    (F.col("n").cast("double") / F.col("views").cast("double")).alias("rate")))
 
 
 def page_dwell_time(actions: DataFrame, bucket_seconds: int = 3600) -> DataFrame:

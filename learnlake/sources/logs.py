@@ -41,7 +41,8 @@ def parse_action_log(lines: DataFrame, line_col: str = "line", keep_invalid: boo
     ``category_ids`` holds the categories the action counts for, one entry
     per list item, repeats kept.
     """
-    lines = lines.select(F.col(line_col).alias("_line"), F.split(F.col(line_col), "_", -1).alias("_parts"))
+    lines = lines.select(F.col(line_col).alias("_line"),
+                         F.explode(F.array(F.split(F.col(line_col), "_", -1))).alias("_parts"))
     line_col = "_line"
     parts = F.col("_parts")
     fields = {name: F.get(parts, i) for i, name in enumerate(ACTION_FIELDS)}
