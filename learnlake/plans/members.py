@@ -126,6 +126,12 @@ def member_profile(members: DataFrame, registrations: DataFrame, ads: DataFrame,
     return profile.select(*PROFILE_COLUMNS)
 
 
+def members_by(profile: DataFrame, column: str) -> DataFrame:
+    """Members per value of one profile column (URL, site, source, ad, level or VIP level), day and site."""
+    return (profile.groupBy(F.col(column).alias("value"), "dt", "dn")
+            .agg(F.count("uid").alias("uid_count")))
+
+
 def member_count_reports(profile: DataFrame) -> DataFrame:
     """Members per value of each report column, per day and site; NULL is its own value."""
     stacked = profile.select(
