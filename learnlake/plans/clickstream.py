@@ -194,7 +194,7 @@ def redistribute(df: DataFrame, n: int = 8, keys: Sequence[str] | None = None) -
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the landing tables
+# The same results in DuckDB SQL over the landing tables
 # --------------------------------------------------------------------------
 
 VALID_ACTIONS_SQL = """

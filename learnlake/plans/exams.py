@@ -346,7 +346,7 @@ def exam_reports(answers: DataFrame, dims: Mapping[str, DataFrame], dt: str) ->
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB): dimensions and the materialised detail fan-out
+# The same results in DuckDB SQL: dimensions and the materialised detail fan-out
 # --------------------------------------------------------------------------
 
 _FEED_CTES = ",\n".join(f"f_{spec.name} AS ({fd.feed_accepted_sql(spec)})" for spec in fd.EXAM_FEEDS)

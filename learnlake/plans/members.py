@@ -242,7 +242,7 @@ def registration_source_map(registrations: DataFrame) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the landing tables
+# The same results in DuckDB SQL over the landing tables
 # --------------------------------------------------------------------------
 
 _MASK_SQL = ("CASE WHEN phone IS NULL THEN NULL WHEN length(phone) >= 7 "

@@ -1,7 +1,7 @@
 """Learning and traffic metrics over the message-queue records.
 
 Each metric is one transformation of parsed records.  The batch form over
-stored records is the reference result; the streaming runners in
+stored records is the result of record; the streaming runners in
 ``learnlake.streaming`` apply the same transformation to a live stream and
 converge to it.
 """
@@ -200,7 +200,7 @@ def publish_frame(df: DataFrame, topic: str, columns: Sequence[str] | None = Non
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the stored records
+# The same results in DuckDB SQL over the stored records
 # --------------------------------------------------------------------------
 
 _INT = "coalesce(regexp_full_match({x}, '-?[0-9]+') AND TRY_CAST({x} AS BIGINT) IS NOT NULL, false)"

@@ -276,7 +276,7 @@ def line_counts(parsed: DataFrame, spec: FeedSpec) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB): the same rules written as SQL, generated per feed
+# The same results in DuckDB SQL: the same rules written as SQL, generated per feed
 # --------------------------------------------------------------------------
 
 def _sql_quote(s: str) -> str:

@@ -1,4 +1,4 @@
-"""Clickstream analyses: agreement with reference SQL and small hand-made cases.
+"""Clickstream analyses: agreement with DuckDB SQL and small hand-made cases.
 
 The action and ad-click lines built in these tests are made up for the tests.
 """
@@ -29,7 +29,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, tables, duck, name, sql):
+def test_matches_duckdb_sql(spark, tables, duck, name, sql):
     assert_matches_sql(getattr(queries, name)(spark, tables), duck, sql)
 
 

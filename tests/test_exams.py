@@ -1,4 +1,4 @@
-"""Exam warehouse: reference SQL over the materialised detail, and hand cases.
+"""Exam warehouse: DuckDB SQL over the materialised detail, and hand cases.
 
 Answer and dimension rows built here are made up for the tests.
 """
@@ -37,7 +37,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, tables, duck, name, sql):
+def test_matches_duckdb_sql(spark, tables, duck, name, sql):
     assert_matches_sql(getattr(queries, name)(spark, tables), duck, sql)
 
 

@@ -63,7 +63,7 @@ def test_text_kept_as_given(spark):
 
 
 @pytest.mark.parametrize("name", sorted(fd.ALL_FEEDS))
-def test_feed_matches_reference_sql(spark, tables, duck, name):
+def test_feed_matches_duckdb_sql(spark, tables, duck, name):
     spec = fd.ALL_FEEDS[name]
     parsed = fd.parse_feed(fd.feed_lines(read_table(spark, tables, spec.table), spec), spec)
     want, _ = sql_rows(duck, fd.feed_accepted_sql(spec))

@@ -1,4 +1,4 @@
-"""Member warehouse: reference SQL, payment history laws and masking.
+"""Member warehouse: DuckDB SQL, payment history laws and masking.
 
 Member, payment and VIP rows built here are made up for the tests.
 """
@@ -32,7 +32,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, tables, duck, name, sql):
+def test_matches_duckdb_sql(spark, tables, duck, name, sql):
     assert_matches_sql(getattr(queries, name)(spark, tables), duck, sql)
 
 

@@ -1,4 +1,4 @@
-"""Live metrics in batch form: reference SQL, worked examples and interval laws.
+"""Live metrics in batch form: DuckDB SQL, worked examples and interval laws.
 
 Queue records and plays built here are made up for the tests.
 """
@@ -37,7 +37,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,sql,drop", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, tables, duck, name, sql, drop):
+def test_matches_duckdb_sql(spark, tables, duck, name, sql, drop):
     assert_matches_sql(getattr(queries, name)(spark, tables), duck, sql, drop=drop)
 
 

@@ -1,4 +1,4 @@
-"""Every query with reference SQL also agrees on the odd tables.
+"""Every query with DuckDB SQL also agrees on the odd tables.
 
 The odd tables carry NULLs, repeated rows and repeated keys.
 """
@@ -36,5 +36,5 @@ def odd_duck(odd):
 
 
 @pytest.mark.parametrize("name,sql,drop", CASES, ids=[c[0] for c in CASES])
-def test_odd_tables_match_reference_sql(spark, odd, odd_duck, name, sql, drop):
+def test_odd_tables_match_duckdb_sql(spark, odd, odd_duck, name, sql, drop):
     assert_matches_sql(getattr(queries, name)(spark, odd), odd_duck, sql, drop=drop)

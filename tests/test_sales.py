@@ -1,4 +1,4 @@
-"""Course sales detail: reference SQL, strategy equivalence and plan shape.
+"""Course sales detail: DuckDB SQL, strategy equivalence and plan shape.
 
 Cart, course and payment rows built here are made up for the tests.
 """
@@ -13,7 +13,7 @@ from learnlake.tables import read_table
 from tests.conftest import assert_matches_sql, rows_of
 
 
-def test_matches_reference_sql(spark, tables, duck):
+def test_matches_duckdb_sql(spark, tables, duck):
     assert_matches_sql(queries.sales_detail(spark, tables), duck, sales.SALES_DETAIL_SQL)
 
 
