@@ -26,7 +26,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from learnlake.functions import is_integer_text, is_plain_decimal_text
 
 CORRUPT = "_corrupt_record"
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"

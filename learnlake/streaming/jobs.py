@@ -24,7 +24,7 @@ from learnlake.operators.joins import join_ip_range
 from learnlake.functions import ipv4_to_long
 from learnlake.plans import metrics
 from learnlake.sources import topics
-from learnlake.streaming.sinks import read_current, replace_sink, upsert_sink, write_batch
+from learnlake.streaming.sinks import replace_sink, upsert_sink, write_batch
 
 LIVE_TRIGGER = {"processingTime": "3 seconds"}
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
