@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -165,9 +166,19 @@ def question_dim(t: Mapping[str, DataFrame], dt: str) -> DataFrame:
             .select(*cols, "viewtypename", "papertypename", "remark", "splitscoretype", "description", "dt", "dn"))
 
 
-def exam_dims(t: Mapping[str, DataFrame], dt: str, paper_how: str = "left") -> dict[str, DataFrame]:
-    return {"chapter": chapter_dim(t, dt), "course": course_dim(t, dt), "major": major_dim(t, dt),
+def exam_dims(t: Mapping[str, DataFrame], dt: str, paper_how: str = "left",
+              cache: bool = False) -> dict[str, DataFrame]:
+    """The five dimensions of day ``dt``.
+
+    With ``cache`` they are kept in memory (spilling to disk) after first
+    use: they are catalogue-sized, and a report reads each several times
+    (size checks, multiplicities, name lookups).  The caller unpersists them.
+    """
+    dims = {"chapter": chapter_dim(t, dt), "course": course_dim(t, dt), "major": major_dim(t, dt),
             "paper": paper_dim(t, dt, paper_how), "question": question_dim(t, dt)}
+    if cache:
+        dims = {n: d.persist(StorageLevel.MEMORY_AND_DISK) for n, d in dims.items()}
+    return dims
 
 
 # Join key of each dimension in the answer detail.

@@ -44,7 +44,7 @@ def build_exam_wide(spark: SparkSession, t: Mapping[str, DataFrame], dt: str, ro
 
 def run_exam_reports(spark: SparkSession, t: Mapping[str, DataFrame], dt: str, root: str) -> DataFrame:
     """Write the seven exam reports for ``dt``; return one row per report with its row count."""
-    dims = {n: d.persist(StorageLevel.MEMORY_AND_DISK) for n, d in exams.exam_dims(t, dt).items()}
+    dims = exams.exam_dims(t, dt, cache=True)
     answers = t["answer"].where(F.col("dt") == dt).persist(StorageLevel.MEMORY_AND_DISK)
     counts = []
     try:

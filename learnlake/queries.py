@@ -66,12 +66,13 @@ def keyword_search(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sample_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clickstream.sample_rows(read_table(spark, tables_dir, "action_log").select("line"), 0.1, seed=42)
+    lines = read_table(spark, tables_dir, "action_log", spread=False).select("line")
+    return clickstream.sample_rows(lines, 0.1, seed=42)
 
 
 def oversample_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clickstream.sample_with_replacement(read_table(spark, tables_dir, "action_log").select("line"),
-                                               1.5, seed=42)
+    lines = read_table(spark, tables_dir, "action_log", spread=False).select("line")
+    return clickstream.sample_with_replacement(lines, 1.5, seed=42)
 
 
 def repartition_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -205,7 +206,7 @@ def _report(name: str):
     def run(spark: SparkSession, tables_dir: str) -> DataFrame:
         t = _exam_tables(spark, tables_dir)
         dt = _latest_dt(t["answer"])
-        return exams.exam_reports(t["answer"], exams.exam_dims(t, dt), dt)[name]
+        return exams.exam_reports(t["answer"], exams.exam_dims(t, dt, cache=True), dt)[name]
     return run
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Landing tables: raw feeds, logs, message-queue records and typed lookups.
 LANDING_TABLES = (
@@ -14,6 +15,24 @@ LANDING_TABLES = (
 )
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read landing table ``name`` stored as Parquet under ``tables_dir``."""
-    return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
+# Landing tables that grow with activity (raw lines parsed on read).
+ACTIVITY_TABLES = frozenset({"member_feed", "answer_feed", "sale_feed", "action_log", "ad_click_log",
+                             "topic_records"})
+
+
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """Read landing table ``name`` stored as Parquet under ``tables_dir``.
+
+    Activity tables that arrive in fewer splits than the session has cores
+    (one small file is one split) are spread over the cores by a hash of
+    their columns, so the CPU-bound parsing that follows runs in parallel.
+    Large inputs already have more splits than cores and are read as they are.
+    ``spread=False`` keeps the file order, which seeded sampling relies on.
+    """
+    df = spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
+    if not spread or name not in ACTIVITY_TABLES:
+        return df
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *[F.col(c) for c in df.columns])
