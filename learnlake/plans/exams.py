@@ -523,3 +523,12 @@ SELECT questionid, errcount, rightcount,
 USER_DEFINED_MEAN_SQL = f"""WITH f_answer AS ({fd.feed_accepted_sql(fd.ANSWER)})
 SELECT paperviewid, avg(spendtime) AS mean_spendtime FROM f_answer GROUP BY paperviewid
 """
+
+# Rows per report for the day, in DuckDB SQL.
+EXAM_REPORTS_DAILY_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS report, max(dt) AS dt, count(*) AS rows FROM ({sql})"
+    for name, sql in (("paper_averages", PAPER_AVERAGES_SQL), ("paper_score_range", PAPER_SCORE_RANGE_SQL),
+                      ("paper_top_scorers", PAPER_TOP_SCORERS_SQL),
+                      ("paper_bottom_scorers", PAPER_BOTTOM_SCORERS_SQL),
+                      ("paper_score_bands", PAPER_SCORE_BANDS_SQL), ("paper_pass_rate", PAPER_PASS_RATE_SQL),
+                      ("question_error_rate", QUESTION_ERROR_RATE_SQL)))

@@ -62,8 +62,21 @@ def load_feeds(spark: SparkSession, specs: Sequence[fd.FeedSpec], landing: Mappi
 
 
 def read_detail(spark: SparkSession, warehouse: str, name: str, layer: str = "dwd") -> DataFrame:
-    """A stored detail table; partition filters on ``dt``/``dn`` prune folders."""
-    return spark.read.parquet(table_path(warehouse, layer, name))
+    """A stored detail table; partition filters on ``dt``/``dn`` prune folders.
+
+    Feed tables are read with their declared schema, so ``dt`` stays text
+    instead of being inferred as a number from the folder names.
+    """
+    reader = spark.read
+    if name in fd.ALL_FEEDS:
+        spec = fd.ALL_FEEDS[name]
+        ddl = ", ".join(f"`{f.name}` {f.spark_type}" for f in spec.fields)
+        if name == "registration":
+            ddl = ddl.replace("`regsource` string", "`regsource` string, `regsourcename` string")
+        reader = reader.schema(ddl)
+    elif name == "quarantine":
+        reader = reader.schema("feed string, line string")
+    return reader.parquet(table_path(warehouse, layer, name))
 
 
 def feed_counts(landing: Mapping[str, DataFrame], specs: Sequence[fd.FeedSpec]) -> DataFrame:
@@ -73,3 +86,9 @@ def feed_counts(landing: Mapping[str, DataFrame], specs: Sequence[fd.FeedSpec])
     for f in frames[1:]:
         out = out.unionByName(f)
     return out.select(F.col("feed"), "lines", "accepted", "rejected")
+
+
+# The same line counts in DuckDB SQL over the landing tables.
+MEMBER_DETAIL_LOAD_SQL = fd.feed_counts_sql(fd.MEMBER_FEEDS)
+EXAM_DETAIL_LOAD_SQL = fd.feed_counts_sql(fd.EXAM_FEEDS)
+SALES_DETAIL_LOAD_SQL = fd.feed_counts_sql(fd.SALE_FEEDS)

@@ -32,7 +32,8 @@ def build_exam_wide(spark: SparkSession, t: Mapping[str, DataFrame], dt: str, ro
         write_partitioned(df, _path(root, "dws", f"{name}_dim"), ["dt", "dn"])
         counts.append((f"{name}_dim", dt, df.count()))
         dims[name] = df
-    stored = {n: spark.read.parquet(_path(root, "dws", f"{n}_dim")).where(F.col("dt") == dt) for n in dims}
+    stored = {n: spark.read.schema(dims[n].schema).parquet(_path(root, "dws", f"{n}_dim")).where(F.col("dt") == dt)
+              for n in dims}
     detail = exams.answer_detail(t["answer"], stored, dt)
     write_partitioned(detail, _path(root, "dws", "answer_detail"), ["dt", "dn"])
     written = spark.read.parquet(_path(root, "dws", "answer_detail")).where(F.col("dt") == dt).count()

@@ -396,7 +396,7 @@ def compacted_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     answers = fd.ingest(read_table(spark, tables_dir, "answer_feed"), fd.ANSWER).select(
         "userid", "paperviewid", "questionid", "score", "spendtime", "dt", "dn")
     files.write_compacted(answers, path, ["dt"], files_per_partition=4, codec="zstd")
-    return spark.read.parquet(path).select("userid", "paperviewid", "questionid", "score", "spendtime", "dt", "dn")
+    return spark.read.schema(answers.schema).parquet(path).select(*answers.columns)
 
 
 def catalog_table_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -415,3 +415,21 @@ def json_schema_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = scratch_path(spark, "member-feed-json")
     files.write_text(read_table(spark, tables_dir, "member_feed"), path, column="line")
     return files.scan_json(spark, path)
+
+
+# --- the same results in DuckDB SQL for the round trips ---------------------
+
+CSV_ROUNDTRIP_SQL = "SELECT city_id, city_name, area FROM city_dim"
+MERGED_SCHEMA_READ_SQL = """
+SELECT product_id,
+  CASE WHEN product_id % 2 = 1 THEN product_name END AS product_name,
+  CASE WHEN product_id % 2 = 0 THEN extend_info END AS extend_info,
+  CAST(CASE WHEN product_id % 2 = 1 THEN 1 ELSE 2 END AS INTEGER) AS key
+FROM product_dim
+"""
+ORC_EXPORT_SQL = "SELECT product_id, product_name, extend_info FROM product_dim"
+CATALOG_TABLE_LOAD_SQL = ORC_EXPORT_SQL
+TEXT_EXPORT_SQL = "SELECT line AS value FROM ad_click_log"
+COMPACTED_WRITE_SQL = (f"SELECT userid, paperviewid, questionid, score, spendtime, dt, dn "
+                       f"FROM ({fd.feed_accepted_sql(fd.ANSWER)})")
+PUBLISH_TOPIC_SQL = "SELECT topic, value FROM topic_records"

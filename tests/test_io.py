@@ -5,6 +5,7 @@ from __future__ import annotations
 import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from learnlake import queries
@@ -13,7 +14,7 @@ from learnlake.session import scratch_path, warehouse_dir
 from learnlake.sources import feeds as fd
 from learnlake.sources import files
 from learnlake.tables import read_table
-from tests.conftest import rows_of, sql_rows
+from tests.conftest import assert_matches_sql, rows_of, sql_rows
 
 
 def test_csv_roundtrip(spark, tables):
@@ -86,3 +87,26 @@ def test_exam_reports_daily_rerun(spark, tables):
     again = {r.report: r.rows for r in queries.exam_reports_daily(spark, tables).collect()}
     assert first == again and len(first) == 7
     assert first["paper_averages"] == queries.paper_averages(spark, tables).count()
+
+
+ROUND_TRIPS = [
+    ("csv_roundtrip", queries.CSV_ROUNDTRIP_SQL),
+    ("merged_schema_read", queries.MERGED_SCHEMA_READ_SQL),
+    ("orc_export", queries.ORC_EXPORT_SQL),
+    ("text_export", queries.TEXT_EXPORT_SQL),
+    ("compacted_write", queries.COMPACTED_WRITE_SQL),
+    ("publish_topic", queries.PUBLISH_TOPIC_SQL),
+    ("exam_detail_load", loading.EXAM_DETAIL_LOAD_SQL),
+    ("sales_detail_load", loading.SALES_DETAIL_LOAD_SQL),
+]
+
+
+@pytest.mark.parametrize("name,sql", ROUND_TRIPS, ids=[r[0] for r in ROUND_TRIPS])
+def test_round_trips_match_duckdb_sql(spark, tables, duck, name, sql):
+    assert_matches_sql(getattr(queries, name)(spark, tables), duck, sql)
+
+
+def test_stored_feed_tables_keep_text_days(spark, tables):
+    queries.member_detail_load(spark, tables)
+    stored = loading.read_detail(spark, warehouse_dir(spark), "member_payment")
+    assert dict(stored.dtypes)["dt"] == "string"
