@@ -99,3 +99,19 @@ def test_user_mean_is_callable_from_sql(spark):
     spark.createDataFrame([(1, 20), (1, 30), (1, 40), (2, 5)], "k long, age long").createOrReplaceTempView("ages")
     got = {r.k: r.m for r in spark.sql("SELECT k, user_mean(age) AS m FROM ages GROUP BY k").collect()}
     assert got == {1: 30.0, 2: 5.0}
+
+
+def test_bucketed_coverage_equals_one_pass(spark):
+    from learnlake.operators.intervals import merge_intervals, new_coverage
+    rng = random.Random(11)
+    rows = []
+    for key in range(6):
+        for i in range(60):
+            a = rng.randint(0, 500)
+            rows.append((key, a, a + rng.randint(0, 90), i))
+    df = spark.createDataFrame(rows, "k long, s long, e long, t long")
+    narrow = new_coverage(df, ["k"], "s", "e", tiebreak=["t"], bucket_width=7).select("k", "t", "new")
+    whole = new_coverage(df, ["k"], "s", "e", tiebreak=["t"], bucket_width=10 ** 9).select("k", "t", "new")
+    assert rows_of(narrow) == rows_of(whole)
+    assert rows_of(merge_intervals(df, ["k"], "s", "e", bucket_width=7)) == \
+        rows_of(merge_intervals(df, ["k"], "s", "e", bucket_width=10 ** 9))
