@@ -58,8 +58,9 @@ def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: st
     def passages(*extra: str) -> DataFrame:
         """One row per chunk that counts as a passage."""
         parts = with_chunks(keyed.select("id", "version", "text"), "text", "chunks", long_line)
-        return (parts.select("id", "version", F.posexplode("chunks").alias("no", "chunk"))
-                .filter((F.length("chunk") >= long_line) | F.col("chunk").rlike(r"\S[^\n]*\n\s*\S"))
+        # The outer form keeps Spark from testing the array's size below, which would cut every text again and again.
+        return (parts.select("id", "version", F.posexplode_outer("chunks").alias("no", "chunk"))
+                .filter((F.length("chunk") >= long_line) | (F.instr(F.btrim("chunk", F.lit(" \t\n\r")), "\n") > 0))
                 .select(F.xxhash64("chunk").alias("hash"), F.struct("id", "version", "no").alias("place"), *extra))
 
     repeated = saved(passages().distinct().groupBy("hash").agg(F.count("*").alias("n"), F.min("place").alias("first"))
