@@ -28,6 +28,29 @@ _BASE = 0x9E3779B97F4A7C15
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
+def is_space(data: np.ndarray) -> np.ndarray:
+    """Which bytes are ASCII white space."""
+    return _SPACE[data]
+
+
+def lower_table() -> np.ndarray:
+    """Byte by byte, ASCII capitals turned into small letters."""
+    return _LOWER.copy()
+
+
+def sums(flags: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """How many flags are set between neighbouring cuts."""
+    total = np.concatenate([[0], np.cumsum(flags, dtype=np.int64)])
+    return total[cuts[1:]] - total[cuts[:-1]]
+
+
+def hash_texts(texts: list[str]) -> np.ndarray:
+    """Hashes of single words, equal to those that ``Words.hashes`` gives."""
+    parts = [t.encode() for t in texts]
+    ends = np.cumsum([len(p) for p in parts])
+    return hash_spans(np.frombuffer(b"".join(parts), np.uint8), ends - [len(p) for p in parts], ends)
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread every input bit over all 64 output bits."""
     h = (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
