@@ -31,61 +31,66 @@ _SET_SCHEMA = "id long, n_shingles long, set_a long, set_b long, bands array<lon
 
 
 class ShingleTrie:
-    """A prefix tree over sorted shingle sets, kept as arrays.
+    """A prefix tree over sorted shingle sets, kept in arrays by level.
 
-    Sets are laid out in lexicographic order; each one stores only the part of
-    its path that the set before it does not share.
+    A node stands for ``STEP`` shingles in a row.  Sets that begin alike share
+    their first nodes.
     """
 
+    STEP = 64
+
     def __init__(self, sets: list[np.ndarray]):
-        self.sets = sets
-        self.order = sorted(range(len(sets)), key=lambda i: sets[i].byteswap().tobytes())
-        self.shared = np.zeros(len(sets), np.int64)
-        for k in range(1, len(sets)):
-            a, b = sets[self.order[k - 1]], sets[self.order[k]]
-            n = min(len(a), len(b))
-            differ = np.flatnonzero(a[:n] != b[:n])
-            self.shared[k] = differ[0] if len(differ) else n
-        self.sizes = np.array([len(sets[i]) for i in self.order], np.int64)
-
-    def matches(self, query: np.ndarray, threshold: Fraction, skip: np.ndarray) -> list[int]:
-        """Numbers of the sets linked with ``query``, leaving out those marked in ``skip``.
-
-        The walk goes down one branch after another.  Overlap counted on a
-        shared branch is reused, and once a branch leaves too few shingles to
-        reach the threshold, every set below that point is passed over.
+        self.sizes = np.array([len(s) for s in sets], np.int64)
+        self.levels: list[tuple[np.ndarray, ...]] = []  # shingles, parent, smallest and largest set below
+        self.ends: list[tuple[np.ndarray, np.ndarray]] = []  # sets that end on a level, and their nodes
+        node, inside, depth = np.zeros(len(sets), np.int64), np.flatnonzero(self.sizes), 0
+        while len(inside):
+            rows = np.zeros((len(inside), self.STEP), np.uint64)
+            for r, i in enumerate(inside):
+                part = sets[i][depth:depth + self.STEP]
+                rows[r, :len(part)] = part
+            keys = node[inside].astype(np.uint64)
+            for column in rows.T:
+                keys = wordhash.mix(keys + column)
+            _, first, number = np.unique(keys, return_index=True, return_inverse=True)
+            small, large = np.full(len(first), np.iinfo(np.int64).max), np.zeros(len(first), np.int64)
+            np.minimum.at(small, number, self.sizes[inside])
+            np.maximum.at(large, number, self.sizes[inside])
+            self.levels.append((rows[first], node[inside][first], small, large))
+            node[inside] = number
+            depth += self.STEP
+            over = self.sizes[inside] <= depth
+            self.ends.append((inside[over], number[over]))
+            inside = inside[~over]
+
+    def matches(self, query: np.ndarray, threshold: Fraction) -> np.ndarray:
+        """Numbers of the sets linked with ``query``.
+
+        The walk goes down level by level.  A node's overlap is counted once
+        for all sets below it, and a subtree is left as soon as the shingles
+        that remain, of the query or of its longest set, cannot reach the
+        threshold any more.
         """
         num, den = threshold.numerator, threshold.denominator
-        found, size = [], len(query)
-        overlap = np.zeros(int(self.sizes.max(initial=0)) + 1, np.int64)  # by depth, on the current path
-        known = 0        # depth to which the current path's overlap is counted
-        dead = None      # depth at which the current branch was given up
-        for k, i in enumerate(self.order):
-            known = min(known, int(self.shared[k]))
-            if dead is not None and self.shared[k] >= dead:
-                continue
-            dead = None
-            n = int(self.sizes[k])
-            if skip[i] or den * min(n, size) < num * max(n, size):
-                continue
-            own, need = self.sets[i], -(-num * (n + size) // (num + den))
-            step = max(64, n // 4)
-            while known < n:
-                to = min(n, known + step)
-                part = own[known:to]
-                at = np.minimum(np.searchsorted(query, part), size - 1)
-                overlap[known + 1:to + 1] = overlap[known] + np.cumsum(query[at] == part)
-                known = to
-                # What this branch can still match of the query, however long its sets are.
-                left = size - int(np.searchsorted(query, part[-1], "right"))
-                if overlap[known] + left < -(-num * size // den):
-                    dead = known
-                    break
-                if overlap[known] + min(left, n - known) < need:
-                    break
-            if known >= n and overlap[n] >= need:
-                found.append(i)
-        return found
+        size, depth, found = len(query), 0, []
+        alive, overlap = np.ones(1, bool), np.zeros(1, np.int64)
+        for (shingles, parent, small, large), (ends, nodes) in zip(self.levels, self.ends, strict=True):
+            depth += self.STEP
+            here = np.flatnonzero(alive[parent] & (den * large >= num * size) & (num * small <= den * size))
+            if not len(here):
+                break
+            part = shingles[here]
+            at = np.searchsorted(query, part)
+            hits = overlap[parent[here]] + ((query[np.minimum(at, size - 1)] == part) & (part > 0)).sum(axis=1)
+            # Shingles are sorted, so only those of the query after the node's last one can still match.
+            left = np.minimum(size - at.max(axis=1), np.maximum(large[here] - depth, 0))
+            least = np.maximum(small[here], -(-num * size // den))
+            keep = (hits + left) * (num + den) >= num * (least + size)
+            alive, overlap = np.zeros(len(parent), bool), np.zeros(len(parent), np.int64)
+            alive[here], overlap[here] = keep, hits
+            both = overlap[nodes]
+            found.append(ends[alive[nodes] & (den * both >= num * (self.sizes[ends] + size - both))])
+        return np.concatenate(found) if found else np.zeros(0, np.int64)
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,9 +124,9 @@ def _linked(group: pa.Table, threshold: Fraction) -> pa.Table:
     """Edges that connect each set of linked documents in one group.
 
     Documents marked as probes look for links among the others and among
-    themselves; without probes, every document does.  A document skips those
-    that are connected with it already, so many near copies cost one walk of
-    the trie each at most, and usually one for all of them.
+    themselves; without probes, every document does.  The largest component is looked up
+    last and mostly not at all, so a thousand near copies cost about one walk
+    of the trie, and every other document one more.
     """
     group = group.sort_by([("probe", "descending"), ("id", "ascending")])
     ids, probes = group.column("id").to_numpy(), group.column("probe").to_numpy(zero_copy_only=False)
@@ -130,18 +135,18 @@ def _linked(group: pa.Table, threshold: Fraction) -> pa.Table:
         values, ends = wordhash.shingle_sets(wordhash.find_words(data, offsets))
         sets += [values[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]
     trie, label, edges = ShingleTrie(sets), np.arange(len(sets)), []
-    for i in range(len(sets)):
-        if probes.any() and not probes[i]:
-            break
-        if not len(sets[i]):
-            continue
-        skip = label == label[i]
-        if skip.all():
-            break
-        for j in trie.matches(sets[i], threshold, skip):
+    asking = np.array([len(x) > 0 for x in sets]) & (probes | (not probes.any()))
+    i = int(asking.argmax()) if asking.any() else None
+    while i is not None:
+        asking[i] = False
+        for j in trie.matches(sets[i], threshold):
             if label[j] != label[i]:
                 edges.append((ids[i], ids[j]))
                 label[label == label[j]] = label[i]
+        # Next comes a document of the smallest component.  What is left of the last one has met all others.
+        names, first, sizes = np.unique(label[asking], return_index=True, return_counts=True)
+        done = len(names) < 2 and not probes.any() or not len(names)
+        i = None if done else int(np.flatnonzero(asking)[first[sizes.argmin()]])
     a, b = zip(*edges, strict=True) if edges else ((), ())
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
