@@ -14,18 +14,20 @@ from pyspark.sql import functions as F
 from learnlake.llm.decontamination import send_if_small
 from learnlake.llm.tables import saved
 
-# One pair of neighbouring lines in two makes a cut.
-CUT_EVERY = 2
 # A line this long, about fifty words, is a passage of its own.
 LONG_LINE = 250
 
 
 def _cuts(long_line: int) -> Column:
-    """Numbers of the lines that begin a chunk, from the columns ``lines`` and ``hashes``."""
-    long_at = lambda i: F.length(F.get("lines", i)) >= long_line
-    return F.filter(F.sequence(F.lit(0), F.size("lines") - 1), lambda i: (
-        (i == 0) | long_at(i) | long_at(i - 1)
-        | (F.pmod(F.xxhash64(F.get("hashes", i - 1), F.get("hashes", i)), F.lit(CUT_EVERY)) == 0)))
+    """Numbers of the lines that begin a chunk, from the columns ``lines`` and ``rolling``.
+
+    A cut lies where the rolling hash is smaller than at the lines beside it.
+    That is one line in three, never two in a row, and depends on four lines.
+    """
+    long_at = lambda i: F.length(F.get("lines", i)) >= long_line
+    least = lambda i: ((F.get("rolling", i) < F.get("rolling", i - 1))
+                       & F.coalesce(F.get("rolling", i) < F.get("rolling", i + 1), F.lit(True)))
+    return F.filter(F.sequence(F.lit(0), F.size("lines") - 1), lambda i: (i == 0) | long_at(i) | long_at(i - 1) | least(i))
 
 
 def with_chunks(docs: DataFrame, text: str, name: str, long_line: int = LONG_LINE) -> DataFrame:
@@ -33,7 +35,8 @@ def with_chunks(docs: DataFrame, text: str, name: str, long_line: int = LONG_LIN
     keep = docs.columns
     lines = docs.select("*", F.split(F.coalesce(text, F.lit("")), "\n", -1).alias("lines"))
     hashed = lines.select("*", F.transform("lines", lambda x: F.xxhash64(x)).alias("hashes"))
-    cut = hashed.select(*keep, "lines", _cuts(long_line).alias("cuts"))
+    rolled = hashed.select(*keep, "lines", F.transform("hashes", lambda h, i: F.xxhash64(F.get("hashes", i - 1), h)).alias("rolling"))
+    cut = rolled.select(*keep, "lines", _cuts(long_line).alias("cuts"))
     return cut.select(*keep, F.transform("cuts", lambda a, k: F.array_join(F.slice(
         "lines", a + 1, F.coalesce(F.get("cuts", k + 1), F.size("lines")) - a), "\n")).alias(name))
 

@@ -98,7 +98,7 @@ def pack(tokens: DataFrame, length: int = 2048, pad_id: int = 0, id_col: str = "
         for r in np.flatnonzero(used < length):
             positions[r * length + used[r]:(r + 1) * length] = np.arange(length - used[r])
         ends = np.insert(place + size - row * length, first[:-1], 0)
-        lists_of = lambda values, offsets: pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+        lists_of = lambda values, offsets: pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
         whole = np.arange(0, (n + 1) * length, length)
         return pa.RecordBatch.from_arrays([
             lists_of(pa.array(matrix), whole), lists_of(ids.take(pa.array(doc[order])), first),

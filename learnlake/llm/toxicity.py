@@ -85,7 +85,7 @@ def _features(lexicon: np.ndarray):
         for batch in batches:
             for at, to, data, offsets in wordhash.text_slices(batch.column(batch.num_columns - 1)):
                 words = wordhash.find_words(data, offsets)
-                sums = lambda flags, cuts=words.offsets: wordhash.sums(flags, cuts)
+                sums = lambda flags, cuts=words.offsets: wordhash.sums(flags, cuts)
                 insult, kind = np.zeros(len(words.starts), bool), np.zeros(len(words.starts), np.uint64)
                 for stems in _stems(words):
                     hit = np.isin(stems, lexicon)
@@ -124,7 +124,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     * Without labels of both kinds, every score is the share of toxic documents among the labels, or 0.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    fold = lambda c: F.crc32(F.col(c).cast("string")) % 5
+    fold = lambda c: F.crc32(F.col(c).cast("string")) % 5
     held = F.coalesce(fold("id") == 0, F.lit(False)).alias("held_out")
     marks = (labels.filter("toxic is not null").groupBy(F.col("doc_id").alias("id")).agg(F.max("toxic").alias("toxic"))
              .filter(fold("id") != 0).orderBy(F.xxhash64("id")).limit(fit_rows))
@@ -144,7 +144,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
         .coalesce(2), "labelled-features")
     trees = GBTClassifier(featuresCol="features", labelCol="toxic", maxIter=20, maxDepth=3, stepSize=0.3, seed=9).fit(
         known.filter("not calibrating"))
-    raw = lambda df: trees.transform(df).withColumn("raw", vector_to_array("probability")[1])
+    raw = lambda df: trees.transform(df).withColumn("raw", vector_to_array("probability")[1])
     curve = IsotonicRegression(featuresCol="raw", labelCol="toxic", predictionCol="score").fit(
         raw(known.filter("calibrating")).select("raw", F.col("toxic").cast("double").alias("toxic")))
     features = vector.transform(rows.select("id", "text").mapInArrow(_features(lexicon), f"id {docs.schema[id_col].dataType.simpleString()}, {columns}"))
