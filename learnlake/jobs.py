@@ -38,17 +38,17 @@ def _landing(spark: SparkSession, tables: str, names):
 def _day(args, df) -> str:
     if args.dt:
         return args.dt
-    return df.where(F.col("dt").rlike("^[0-9]{8}$")).agg(F.max("dt")).first()[0]
+    return df.where(members.is_day("dt")).agg(F.max("dt")).first()[0]
 
 
 def run_batch(spark: SparkSession, args) -> None:
     job, tables, root = args.job, args.tables, args.warehouse
     if job == "member_detail_load":
-        out = loading.load_feeds(spark, fd.MEMBER_FEEDS, _landing(spark, tables, ["member_feed", "dim_feed"]), root)
+        out = loading.load_feeds(spark, fd.MEMBER_FEEDS, _landing(spark, tables, ["member_feed", "dim_feed"]), root, source=tables)
     elif job == "exam_detail_load":
-        out = loading.load_feeds(spark, fd.EXAM_FEEDS, _landing(spark, tables, ["dim_feed", "answer_feed"]), root)
+        out = loading.load_feeds(spark, fd.EXAM_FEEDS, _landing(spark, tables, ["dim_feed", "answer_feed"]), root, source=tables)
     elif job == "sales_detail_load":
-        out = loading.load_feeds(spark, fd.SALE_FEEDS, _landing(spark, tables, ["dim_feed", "sale_feed"]), root)
+        out = loading.load_feeds(spark, fd.SALE_FEEDS, _landing(spark, tables, ["dim_feed", "sale_feed"]), root, source=tables)
     elif job in ("member_profile", "member_payment_history"):
         feed, dims = read_table(spark, tables, "member_feed"), read_table(spark, tables, "dim_feed")
         inputs = {"members": members.ingest_member(feed), "registrations": members.ingest_registration(feed),

@@ -40,8 +40,12 @@ def table_path(warehouse: str, layer: str, name: str) -> str:
 
 
 def load_feeds(spark: SparkSession, specs: Sequence[fd.FeedSpec], landing: Mapping[str, DataFrame],
-               warehouse: str, layer: str = "dwd") -> DataFrame:
-    """Load every feed in ``specs`` and return one count row per feed."""
+               warehouse: str, layer: str = "dwd", source: str = "landing") -> DataFrame:
+    """Load every feed in ``specs`` and return one count row per feed.
+
+    ``source`` names the landing folder.  Rejected lines are kept by feed and
+    source, so a reload replaces its own and leaves those of other days.
+    """
     counts = []
     for spec in specs:
         parsed = fd.parse_feed(fd.feed_lines(landing[spec.table], spec), spec)
@@ -54,7 +58,8 @@ def load_feeds(spark: SparkSession, specs: Sequence[fd.FeedSpec], landing: Mappi
                 ensure_database(spark, layer, os.path.join(warehouse, layer))
                 write_bucketed(accepted, f"{layer}.{spec.name}_bucketed",
                                table_path(warehouse, layer, f"{spec.name}_bucketed"), n, key, spec.partition_by)
-            write_partitioned(fd.rejected_rows(parsed, spec), table_path(warehouse, layer, "quarantine"), ["feed"])
+            rejected = fd.rejected_rows(parsed, spec).withColumn("source", F.sha2(F.lit(source), 256).substr(1, 16))
+            write_partitioned(rejected, table_path(warehouse, layer, "quarantine"), ["feed", "source"])
             counts.append(tuple(fd.line_counts(parsed, spec).first()))
         finally:
             parsed.unpersist()

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from learnlake.functions import decode_regsource, mask_phone
@@ -34,6 +34,9 @@ PROFILE_COLUMNS = (["uid"] + MEMBER_COLUMNS
                       "vip_next_level", "vip_operator", "paymoney", "dt", "dn"])
 REPORT_COLUMNS = ("appregurl", "sitename", "regsourcename", "adname", "memberlevel", "vip_level")
 
+# Type in which payment sums are stored; wider ones can be asked for.
+MONEY = "decimal(10,4)"
+
 
 def ingest_member(member_feed: DataFrame) -> DataFrame:
     """Accepted member records with the phone number masked."""
@@ -76,8 +79,15 @@ def _one_per_key(df: DataFrame, keys: Sequence[str], cols: Sequence[str], name:
     return df.groupBy(*keys).agg(_smallest(cols).alias(name)).select(*keys, *[F.col(f"{name}.{c}") for c in cols])
 
 
+def stored_money(total: Column, kind: str = MONEY) -> Column:
+    """``total`` in the stored money type; a sum that does not fit stops the job instead of being lost."""
+    fits = total.try_cast(kind)
+    return F.when(total.isNull() | fits.isNotNull(), fits).otherwise(
+        F.raise_error(F.concat(F.lit("payment sum does not fit "), F.lit(kind), F.lit(": "), total.cast("string"))).cast(kind))
+
+
 def member_profile(members: DataFrame, registrations: DataFrame, ads: DataFrame, websites: DataFrame,
-                   payments: DataFrame, vip_levels: DataFrame, dt: str) -> DataFrame:
+                   payments: DataFrame, vip_levels: DataFrame, dt: str, money_type: str = MONEY) -> DataFrame:
     """Wide member profile: one row per (uid, dn) among the members of day ``dt``.
 
     * member columns from one of the member's rows that day (the smallest, so
@@ -103,7 +113,7 @@ def member_profile(members: DataFrame, registrations: DataFrame, ads: DataFrame,
                     F.col("creator").alias("site_creator")))
 
     pay = (payments.groupBy("uid", "dn")
-           .agg(F.sum("paymoney").try_cast("decimal(10,4)").alias("paymoney")))
+           .agg(stored_money(F.sum("paymoney"), money_type).alias("paymoney")))
     vip = (payments.select("uid", "dn", "vip_id").distinct()
            .join(vip_levels, ["vip_id", "dn"])
            .groupBy("uid", "dn")
@@ -150,7 +160,7 @@ def top_paying_members(profile: DataFrame, n: int = 3) -> DataFrame:
                          "vip_level", "paymoney", F.col("rownum").cast("int").alias("rownum"), "dt", "dn")
 
 
-def _is_day(c: str):
+def is_day(c: str):
     """True for a ``yyyyMMdd`` business day."""
     return F.coalesce(F.col(c).rlike("^[0-9]{8}$") & F.try_to_date(F.col(c), "yyyyMMdd").isNotNull(),
                       F.lit(False))
@@ -169,10 +179,10 @@ def _close_versions(daily: DataFrame) -> DataFrame:
     running = key.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return daily.select(
         "uid", "dn",
-        F.sum("day_paymoney").over(running).try_cast("decimal(10,4)").alias("paymoney"),
+        stored_money(F.sum("day_paymoney").over(running)).alias("paymoney"),
         "vip_level", "start_time",
         F.coalesce(F.lead("start_time").over(key), F.to_date(F.lit(OPEN_END))).alias("end_time"),
-        F.col("day_paymoney").try_cast("decimal(10,4)").alias("day_paymoney"))
+        stored_money(F.col("day_paymoney")).alias("day_paymoney"))
 
 
 def payment_history(payments: DataFrame, vip_levels: DataFrame, dt: str) -> DataFrame:
@@ -183,7 +193,7 @@ def payment_history(payments: DataFrame, vip_levels: DataFrame, dt: str) -> Data
     ``paymoney`` is the running total.  ``day_paymoney`` keeps each day's own
     amount so that later days can be added without re-reading old payments.
     """
-    daily = (_daily_versions(payments.where((F.col("dt") <= dt) & _is_day("dt")), vip_levels)
+    daily = (_daily_versions(payments.where((F.col("dt") <= dt) & is_day("dt")), vip_levels)
              .withColumn("start_time", F.to_date("dt", "yyyyMMdd")).drop("dt"))
     return _close_versions(daily)
 
@@ -375,7 +385,7 @@ SELECT dn, CAST(sum(top) AS DECIMAL(20,4)) AS total FROM daily GROUP BY dn
 """
 
 PAYMENT_TOTALS_FOR_DAYS_SQL = f"""WITH {_MEMBER_CTES},
-days AS (SELECT DISTINCT dt FROM payments WHERE dt IS NOT NULL ORDER BY dt DESC LIMIT 3)
+days AS (SELECT DISTINCT dt FROM payments WHERE try_strptime(dt, '%Y%m%d') IS NOT NULL AND length(dt) = 8 ORDER BY dt DESC LIMIT 3)
 SELECT dt, CAST(sum(paymoney) AS DECIMAL(20,4)) AS total, count(*) AS payments
 FROM payments WHERE dt IN (SELECT dt FROM days) GROUP BY dt
 """

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from learnlake.plans import exams, members, sales
 from learnlake.session import checkpoint_dir
-from learnlake.sources.files import write_partitioned
+from learnlake.sources.files import read_if_present, write_partitioned
 
 
 def _path(root: str, layer: str, name: str) -> str:
@@ -87,10 +87,7 @@ def update_payment_history_table(spark: SparkSession, payments: DataFrame, vip_l
     overwrite never reads the files it is replacing.
     """
     path = _path(root, "dws", "member_payment_history")
-    try:
-        previous = spark.read.parquet(path)
-    except Exception:
-        previous = None
+    previous = read_if_present(spark, path)
     if previous is None:
         new = members.payment_history(payments, vip_levels, dt)
     else:

@@ -66,12 +66,12 @@ def keyword_search(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sample_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines = read_table(spark, tables_dir, "action_log", spread=False).select("line")
+    lines = read_table(spark, tables_dir, "action_log").select("line")
     return clickstream.sample_rows(lines, 0.1, seed=42)
 
 
 def oversample_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines = read_table(spark, tables_dir, "action_log", spread=False).select("line")
+    lines = read_table(spark, tables_dir, "action_log").select("line")
     return clickstream.sample_with_replacement(lines, 1.5, seed=42)
 
 
@@ -84,7 +84,7 @@ def repartition_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _latest_dt(df: DataFrame) -> str:
     """The latest business day present in ``df`` (one aggregate row)."""
-    return df.where(F.col("dt").rlike("^[0-9]{8}$")).agg(F.max("dt")).first()[0]
+    return df.where(members.is_day("dt")).agg(F.max("dt")).first()[0]
 
 
 def _member_inputs(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
@@ -147,7 +147,7 @@ def sum_of_daily_max_payment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def payment_totals_for_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     payments = members.ingest_member_payment(read_table(spark, tables_dir, "member_feed"))
-    days = [r[0] for r in payments.select("dt").distinct().orderBy(F.col("dt").desc()).limit(3).collect()]
+    days = [r[0] for r in payments.where(members.is_day("dt")).select("dt").distinct().orderBy(F.col("dt").desc()).limit(3).collect()]
     return members.payment_totals_for_days(payments, days)
 
 
@@ -338,17 +338,17 @@ def _landing(spark: SparkSession, tables_dir: str, names) -> dict[str, DataFrame
 
 def member_detail_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     landing = _landing(spark, tables_dir, ["member_feed", "dim_feed"])
-    return loading.load_feeds(spark, fd.MEMBER_FEEDS, landing, warehouse_dir(spark))
+    return loading.load_feeds(spark, fd.MEMBER_FEEDS, landing, warehouse_dir(spark), source=tables_dir)
 
 
 def exam_detail_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     landing = _landing(spark, tables_dir, ["dim_feed", "answer_feed"])
-    return loading.load_feeds(spark, fd.EXAM_FEEDS, landing, warehouse_dir(spark))
+    return loading.load_feeds(spark, fd.EXAM_FEEDS, landing, warehouse_dir(spark), source=tables_dir)
 
 
 def sales_detail_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     landing = _landing(spark, tables_dir, ["dim_feed", "sale_feed"])
-    return loading.load_feeds(spark, fd.SALE_FEEDS, landing, warehouse_dir(spark))
+    return loading.load_feeds(spark, fd.SALE_FEEDS, landing, warehouse_dir(spark), source=tables_dir)
 
 
 def exam_wide_load(spark: SparkSession, tables_dir: str) -> DataFrame:

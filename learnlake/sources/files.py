@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,7 +43,8 @@ def scan_csv(spark: SparkSession, path: str, sep: str = ",", header: bool = True
 
 
 def write_csv(df: DataFrame, path: str, sep: str = ",", header: bool = True) -> None:
-    df.write.mode("overwrite").option("sep", sep).option("header", header).csv(path)
+    df.write.mode("overwrite").option("sep", sep).option("header", header).option(
+        "ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
 
 
 def scan_merged_schema(spark: SparkSession, path: str) -> DataFrame:
@@ -144,3 +146,13 @@ def external_table(spark: SparkSession, table: str, path: str, fmt: str = "parqu
 def sql_on_files(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Query files directly, without registering a table."""
     return spark.sql(f"SELECT * FROM {fmt}.`{path}`")
+
+
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if there is none yet; any other failure to read is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise

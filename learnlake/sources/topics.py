@@ -106,8 +106,8 @@ def parse_plays(records: DataFrame, keep_rejected: bool = False) -> DataFrame:
         cols.append(raw.try_cast("bigint").alias(k))
     typed = staged.select("kafka_partition", "kafka_offset", "arrival", "value", *cols,
                           F.col("j.sourceType").alias("sourcetype"), ok.alias("_ok"))
-    accepted = F.coalesce(F.col("_ok") & (F.col("ps") <= F.col("pe")), F.lit(False))
-    d = F.col("te") - F.col("ts")
+    accepted = F.coalesce(F.col("_ok") & (F.col("ps") <= F.col("pe")) & F.try_subtract(F.col("te"), F.col("ts")).isNotNull(), F.lit(False))
+    d = F.try_subtract(F.col("te"), F.col("ts"))  # NULL, so rejected, when out of range
     wall = F.when(d >= 0, floor_div(d, 1000)).otherwise(-floor_div(-d, 1000))
     out = typed.withColumn("accepted", accepted).withColumn("wall", wall).drop("_ok")
     return out if keep_rejected else out.where("accepted").drop("accepted")

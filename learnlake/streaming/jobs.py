@@ -18,12 +18,14 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from learnlake.operators.joins import join_ip_range
 from learnlake.functions import ipv4_to_long
 from learnlake.plans import metrics
 from learnlake.sources import topics
+from learnlake.sources.files import read_if_present
 from learnlake.streaming.sinks import replace_sink, upsert_sink, write_batch
 
 LIVE_TRIGGER = {"processingTime": "3 seconds"}
@@ -106,9 +108,8 @@ def mastery_transaction(out: str, questions: int = 30):
 
 
 def _prior_sets(spark: SparkSession, out: str, batch_id: int) -> DataFrame | None:
-    try:
-        stored = spark.read.parquet(out)
-    except Exception:
+    stored = read_if_present(spark, out)
+    if stored is None:
         return None
     key = metrics.KEY
     rows = stored.where((F.col("kind") == "result") & (F.col("batch_id") < batch_id))
@@ -182,7 +183,8 @@ def video_batch(plays_store: str, times_out: str, intervals_out: str):
         plays = topics.parse_plays(batch).drop("value")
         write_batch(plays, batch_id, plays_store)
         touched = plays.select(*key).distinct()
-        history = (spark.read.parquet(plays_store).where(F.col("batch_id") <= batch_id)
+        stored = T.StructType([*plays.schema.fields, T.StructField("batch_id", T.LongType())])  # known before the first play
+        history = (spark.read.schema(stored).parquet(plays_store).where(F.col("batch_id") <= batch_id)
                    .join(touched, key, "left_semi").drop("batch_id"))
         history = history.persist()
         write_batch(metrics.video_watch_time(history), batch_id, times_out)
