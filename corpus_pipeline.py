@@ -23,7 +23,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Remove passages that earlier documents hold, and documents of which nothing is left."""
-    short = line_dedup.remove_repeated_chunks(docs)
+    # Written first: a filter on the new text would move below the step that makes it and cut every text anew for each line.
+    short = saved(line_dedup.remove_repeated_chunks(docs), "shortened-documents")
     gone = (F.col("n_chunks_removed") > 0) & (F.btrim("text", F.lit(" \t\r\n")) == "")
     return short.filter(~F.coalesce(gone, F.lit(False))).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
