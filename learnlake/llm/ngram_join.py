@@ -27,6 +27,8 @@ BANDS, BAND_ROWS = 48, 4
 TRIE_SHINGLES = 2_000_000
 
 _MULTIPLIERS = np.random.default_rng(75).integers(0, 2**31, BANDS * BAND_ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+# A node's shingles are told apart by their weighted sum.
+_NODE_WEIGHTS = np.random.default_rng(64).integers(0, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SET_SCHEMA = "id long, n_shingles long, set_a long, set_b long, bands array<long>"
 
 
@@ -37,21 +39,20 @@ class ShingleTrie:
     their first nodes.
     """
 
-    STEP = 64
+    STEP = len(_NODE_WEIGHTS)
 
     def __init__(self, sets: list[np.ndarray]):
         self.sizes = np.array([len(s) for s in sets], np.int64)
         self.levels: list[tuple[np.ndarray, ...]] = []  # shingles, parent, smallest and largest set below
         self.ends: list[tuple[np.ndarray, np.ndarray]] = []  # sets that end on a level, and their nodes
+        steps = np.arange(self.STEP)
+        flat = np.concatenate([*sets, np.zeros(self.STEP, np.uint64)])
+        starts = np.cumsum(self.sizes) - self.sizes
         node, inside, depth = np.zeros(len(sets), np.int64), np.flatnonzero(self.sizes), 0
         while len(inside):
-            rows = np.zeros((len(inside), self.STEP), np.uint64)
-            for r, i in enumerate(inside):
-                part = sets[i][depth:depth + self.STEP]
-                rows[r, :len(part)] = part
-            keys = node[inside].astype(np.uint64)
-            for column in rows.T:
-                keys = wordhash.mix(keys + column)
+            rows = flat[(starts[inside] + depth)[:, None] + steps]
+            rows[depth + steps >= self.sizes[inside][:, None]] = 0
+            keys = wordhash.mix((rows * _NODE_WEIGHTS).sum(axis=1, dtype=np.uint64) + node[inside].astype(np.uint64))
             _, first, number = np.unique(keys, return_index=True, return_inverse=True)
             small, large = np.full(len(first), np.iinfo(np.int64).max), np.zeros(len(first), np.int64)
             np.minimum.at(small, number, self.sizes[inside])
