@@ -208,6 +208,18 @@ def _raw_sql(f: Field) -> str:
     return values[0] if len(values) == 1 else f"coalesce({', '.join(values)})"
 
 
+def one_json_object(text: str) -> str:
+    """SQL condition: the column ``text`` holds exactly one JSON object and nothing else but white space.
+
+    ``from_json`` reads the first object of a text and ignores what follows.
+    With one more element behind it, an array has two elements only if the
+    text is one value.
+    """
+    bare = f"btrim({text}, ' \\t\\r\\n')"
+    return (f"coalesce(startswith({bare}, '{{') AND endswith({bare}, '}}') "
+            f"AND json_array_length(concat('[', {text}, ',0]')) = 2, false)")
+
+
 def _typed_sql(f: Field) -> tuple[str, str | None]:
     """(typed value, is-bad condition) for one field, as Spark SQL text."""
     raw = _raw_sql(f)
@@ -217,6 +229,9 @@ def _typed_sql(f: Field) -> tuple[str, str | None]:
                 f"AND try_cast({raw} AS BIGINT) IS NOT NULL, false))")
     if f.kind == "dec":
         t = f"DECIMAL({f.precision},{f.scale})"
+        # from_json writes 0.0005 as 5.0E-4 and 1e2 as 100.0, so an unquoted number is taken as the line has it.
+        number = f'"({"|".join(f.json_keys)})"\\\\s*:\\\\s*(-?[0-9][-+.0-9eE]*)'
+        raw = f"coalesce(nullif(regexp_extract(line, '{number}', 2), ''), {raw})"
         return (f"try_cast({raw} AS {t})",
                 f"({raw} IS NOT NULL AND NOT coalesce({raw} RLIKE '^-?[0-9]+(\\\\.[0-9]+)?$' "
                 f"AND try_cast({raw} AS {t}) IS NOT NULL, false))")
@@ -235,10 +250,10 @@ def parse_feed(lines: DataFrame, spec: FeedSpec) -> DataFrame:
     feed is.
     """
     ddl = ", ".join(f"{_q(fl.name)} STRING" for fl in _raw_schema(spec).fields)
-    parsed = (f"from_json(line, '{ddl}', map('mode', 'PERMISSIVE', "
+    parsed = (f"from_json(line, '{ddl}', map('mode', 'PERMISSIVE', 'allowSingleQuotes', 'false', "
               f"'columnNameOfCorruptRecord', '{CORRUPT}'))")
     staged = lines.selectExpr("line", f"explode(array({parsed})) AS _j")
-    checks = ["_j IS NOT NULL", f"_j.{CORRUPT} IS NULL", "coalesce(startswith(trim(line), '{'), false)"]
+    checks = ["_j IS NOT NULL", f"_j.{CORRUPT} IS NULL", one_json_object("line")]
     values = []
     for f in spec.fields:
         value, bad = _typed_sql(f)

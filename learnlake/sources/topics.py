@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from learnlake.functions import decode_platform, floor_div, is_integer_text, strip_trailing
-from learnlake.sources.feeds import parse_once
+from learnlake.sources.feeds import one_json_object, parse_once
 
 RECORD_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()),
@@ -66,7 +66,7 @@ def _json_strings(keys) -> T.StructType:
 
 def _json_object(value: Column, keys) -> Column:
     return F.from_json(value, _json_strings(keys),
-                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
+                       {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_corrupt_record"})
 
 
 def _int_or_null(c: Column) -> Column:
@@ -78,7 +78,7 @@ def parse_page_views(records: DataFrame) -> DataFrame:
     j = _json_object(F.col("value"), _VIEW_KEYS)
     staged = parse_once(_topic(records, "page_view").select("kafka_partition", "kafka_offset", "ts", "value"),
                         j, "j")
-    ok = (F.col("j").isNotNull() & F.col("j._corrupt_record").isNull()
+    ok = (F.col("j").isNotNull() & F.col("j._corrupt_record").isNull() & F.expr(one_json_object("value"))
           & F.coalesce(is_integer_text(F.col("j.page_id")), F.lit(False)))
     return staged.where(ok).select(
         "kafka_partition", "kafka_offset", "ts",
@@ -98,7 +98,7 @@ def parse_plays(records: DataFrame, keep_rejected: bool = False) -> DataFrame:
     j = _json_object(F.col("value"), _PLAY_INTS + ("sourceType",))
     staged = parse_once(_topic(records, "course_learn").select("topic", "kafka_partition", "kafka_offset",
                                                                F.col("ts").alias("arrival"), "value"), j, "j")
-    ok = F.col("j").isNotNull() & F.col("j._corrupt_record").isNull()
+    ok = F.col("j").isNotNull() & F.col("j._corrupt_record").isNull() & F.expr(one_json_object("value"))
     cols = []
     for k in _PLAY_INTS:
         raw = F.col(f"j.{k}")

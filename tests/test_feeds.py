@@ -10,6 +10,7 @@ from decimal import Decimal
 import pytest
 
 from learnlake.sources import feeds as fd
+from learnlake.sources import topics
 from learnlake.tables import read_table
 from tests.conftest import rows_of, sql_rows
 
@@ -41,6 +42,27 @@ def test_payment_rules(spark):
     assert (counts.lines, counts.accepted, counts.rejected) == (13, 3, 10)
 
 
+def test_a_line_is_exactly_one_object(spark):
+    row = '{"uid":%d,"paymoney":%s,"dt":"20260302","dn":"webA"}'
+    good = [row % (1, "0.0005"), "\t" + row % (2, "7.50") + " \r", row % (3, "123456.7891"), row % (4, '"0.0005"'), row % (5, "-2")]
+    bad = [row % (10, "1") + " junk", row % (11, "1") * 2, row % (12, "1") + "," + row % (13, "1"), (row % (14, "1")).replace('"', "'"),
+           row % (15, "1e2"), row % (16, '"5.0E-4"'), row % (17, "1") + ",", row % (18, "1") + "]", "[" + row % (19, "1") + "]", row % (20, "true")]
+    parsed = _parse(spark, fd.MEMBER_PAYMENT, good + bad)
+    got = {r.uid: r.paymoney for r in fd.accepted_rows(parsed, fd.MEMBER_PAYMENT).collect()}
+    assert got == {1: Decimal("0.0005"), 2: Decimal("7.5"), 3: Decimal("123456.7891"), 4: Decimal("0.0005"), 5: Decimal("-2")}
+
+
+def test_a_topic_value_is_exactly_one_object(spark):
+    view = '{"page_id":%d,"ip":"1.2.3.4"}'
+    play = ('{"uid":%d,"cwareid":1,"videoid":1,"chapterid":1,"edutypeid":1,"subjectid":1,"speed":1,"ts":0,"te":9000,"ps":0,"pe":9,'
+            '"sourceType":"APP"}')
+    rows = [(topic, 0, i, None, text) for topic, line in (("page_view", view), ("course_learn", play)) for i, text in enumerate(
+        [line % 1, "\t" + line % 2, line % 3 + " junk", line % 4 + line % 5, (line % 6).replace('"', "'")])]
+    records = spark.createDataFrame(rows, topics.RECORD_SCHEMA)
+    assert {r.page_id for r in topics.parse_page_views(records).collect()} == {1, 2}
+    assert {r.uid for r in topics.parse_plays(records).collect()} == {1, 2}
+
+
 def test_misspelt_keys_are_one_field(spark):
     lines = ['{"pointid":1,"sequece":"a","score":"64.25","dt":"20260302","dn":"webA"}',
              '{"pointid":2,"sequence":"b","score":64.25,"dt":"20260302","dn":"webA"}']
