@@ -6,30 +6,42 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from learnlake.session import scratch_path
+
 
 def within_rows(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1`` of them."""
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared scratch folder and read back, so that what follows computes it once.
+
+    Unlike a cache it needs no release, and it never answers for source tables that have changed since.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, "lookup")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
     """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
 
-    The side is persisted first, so the size check and the join that follows
+    The side is written out first, so the size check and the join that follows
     read it once.  Above the bound the join falls back to a shuffle join
     (with adaptive skew handling), so a lookup that outgrows memory still works.
     """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept = _stored(df)
     return F.broadcast(kept) if within_rows(kept, max_rows) else kept
 
 
 def broadcast_all_if_small(tables: dict[str, DataFrame], max_rows: int = 2_000_000) -> dict[str, DataFrame]:
     """``broadcast_if_small`` for several lookups, with all size checks in one job."""
-    kept = {name: df.persist(StorageLevel.MEMORY_AND_DISK) for name, df in tables.items()}
+    kept = {name: _stored(df) for name, df in tables.items()}
     sizes = None
     for name, df in kept.items():
         one = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("name"), "n")

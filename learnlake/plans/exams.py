@@ -342,18 +342,29 @@ def questions_per_point(point_questions: DataFrame, dt: str) -> DataFrame:
                           .alias("questions_text"))
 
 
+# The daily reports, by what they are computed from.
+WEIGHTED_REPORTS = {
+    "paper_averages": paper_averages,
+    "paper_score_range": paper_score_range,
+    "paper_score_bands": paper_score_bands,
+    "paper_pass_rate": paper_pass_rate,
+    "question_error_rate": question_error_rate,
+}
+SCORER_REPORTS = {"paper_top_scorers": paper_top_scorers, "paper_bottom_scorers": paper_bottom_scorers}
+
+
+def exam_report(name: str, answers: DataFrame, dims: Mapping[str, DataFrame], dt: str) -> DataFrame:
+    """One daily report for ``dt`` with its default parameters; the others are not planned."""
+    if name in SCORER_REPORTS:
+        return SCORER_REPORTS[name](answers, dims, dt)
+    return WEIGHTED_REPORTS[name](weighted_answers(answers, dims, dt))
+
+
 def exam_reports(answers: DataFrame, dims: Mapping[str, DataFrame], dt: str) -> dict[str, DataFrame]:
     """The seven daily reports for ``dt`` with their default parameters."""
     weighted = weighted_answers(answers, dims, dt)
-    return {
-        "paper_averages": paper_averages(weighted),
-        "paper_score_range": paper_score_range(weighted),
-        "paper_top_scorers": paper_top_scorers(answers, dims, dt),
-        "paper_bottom_scorers": paper_bottom_scorers(answers, dims, dt),
-        "paper_score_bands": paper_score_bands(weighted),
-        "paper_pass_rate": paper_pass_rate(weighted),
-        "question_error_rate": question_error_rate(weighted),
-    }
+    return ({name: report(weighted) for name, report in WEIGHTED_REPORTS.items()}
+            | {name: report(answers, dims, dt) for name, report in SCORER_REPORTS.items()})
 
 
 # --------------------------------------------------------------------------

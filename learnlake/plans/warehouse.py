@@ -36,7 +36,7 @@ def build_exam_wide(spark: SparkSession, t: Mapping[str, DataFrame], dt: str, ro
               for n in dims}
     detail = exams.answer_detail(t["answer"], stored, dt)
     write_partitioned(detail, _path(root, "dws", "answer_detail"), ["dt", "dn"])
-    written = spark.read.parquet(_path(root, "dws", "answer_detail")).where(F.col("dt") == dt).count()
+    written = spark.read.schema(detail.schema).parquet(_path(root, "dws", "answer_detail")).where(F.col("dt") == dt).count()
     counts.append(("answer_detail", dt, written))
     for df in dims.values():
         df.unpersist()
@@ -52,7 +52,7 @@ def run_exam_reports(spark: SparkSession, t: Mapping[str, DataFrame], dt: str, r
         for name, report in exams.exam_reports(answers, dims, dt).items():
             path = _path(root, "ads", name)
             write_partitioned(report, path, ["dt", "dn"])
-            counts.append((name, dt, spark.read.parquet(path).where(F.col("dt") == dt).count()))
+            counts.append((name, dt, spark.read.schema(report.schema).parquet(path).where(F.col("dt") == dt).count()))
     finally:
         answers.unpersist()
         for d in dims.values():
@@ -72,7 +72,7 @@ def build_member_day(spark: SparkSession, inputs: Mapping[str, DataFrame], dt: s
         counts = []
         for name, (layer, df) in outputs.items():
             write_partitioned(df, _path(root, layer, name), ["dt", "dn"])
-            counts.append((name, dt, spark.read.parquet(_path(root, layer, name)).where(F.col("dt") == dt).count()))
+            counts.append((name, dt, spark.read.schema(df.schema).parquet(_path(root, layer, name)).where(F.col("dt") == dt).count()))
     finally:
         profile.unpersist()
     return spark.createDataFrame(counts, "table string, dt string, rows bigint")
@@ -104,4 +104,4 @@ def build_sales_day(spark: SparkSession, courses: DataFrame, carts: DataFrame, p
     detail = sales.sales_detail(courses, carts, payments, dt, strategy)
     path = _path(root, "dws", "sales_detail")
     write_partitioned(detail, path, ["dt", "dn"])
-    return spark.read.parquet(path).where(F.col("dt") == dt)
+    return spark.read.schema(detail.schema).parquet(path).where(F.col("dt") == dt)

@@ -206,7 +206,7 @@ def _report(name: str):
     def run(spark: SparkSession, tables_dir: str) -> DataFrame:
         t = _exam_tables(spark, tables_dir)
         dt = _latest_dt(t["answer"])
-        return exams.exam_reports(t["answer"], exams.exam_dims(t, dt, cache=True), dt)[name]
+        return exams.exam_report(name, t["answer"], exams.exam_dims(t, dt), dt)
     return run
 
 

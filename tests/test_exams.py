@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from learnlake import queries
 from learnlake.functions import band_values, ratio_decimal
 from learnlake.operators.ranking import top_distinct_values
-from learnlake.plans import exams
+from learnlake.plans import exams, warehouse
+from learnlake.tables import read_table
 from tests.conftest import assert_matches_sql
 
 CASES = [
@@ -120,3 +121,20 @@ def test_chapter_fan_out_multiplies_detail(spark):
     assert reports["paper_top_scorers"].count() == 2
     assert dims["paper"].first().centerid is None
     assert exams.paper_dim(t, "20260302", how="inner").count() == 0
+
+
+def test_a_report_reads_replaced_tables_and_leaves_no_cache(spark, tables, tmp_path):
+    for name in ("dim_feed", "answer_feed"):
+        read_table(spark, tables, name).write.parquet(str(tmp_path / f"{name}.parquet"))
+    spark.catalog.clearCache()
+    assert queries.paper_score_range(spark, str(tmp_path)).count() > 0
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
+    none = read_table(spark, tables, "dim_feed").limit(0)
+    none.write.mode("overwrite").parquet(str(tmp_path / "dim_feed.parquet"))
+    assert queries.paper_score_range(spark, str(tmp_path)).count() == 0
+
+
+def test_reports_of_a_day_without_dimensions_are_empty(spark, tables, tmp_path):
+    t = queries._exam_tables(spark, tables)
+    counts = warehouse.run_exam_reports(spark, t, "19990101", str(tmp_path)).collect()
+    assert len(counts) == 7 and all(r.rows == 0 for r in counts)
