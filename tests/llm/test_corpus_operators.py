@@ -108,6 +108,20 @@ def test_repeated_passages_go_once(spark):
     assert lines[30] in left and lines[31] in left and len(left) < 9 and got[2].n_chunks_removed > 0
 
 
+def test_short_repeated_passages_go_whole(spark):
+    lines = [" ".join(prose(i, 40).split()[:n]) for i, n in enumerate([13, 20, 9, 14, 3] + [12] * 60)]
+    passages = [lines[:5], lines[5:10], [" ".join(prose(90, 60).split()[:51])]]
+    rows, want = [], []
+    for k, p in enumerate(passages):
+        own = [lines[10 + 12 * k + 3 * j:13 + 12 * k + 3 * j] for j in range(4)]
+        rows += [(2 * k, "\n".join(own[0] + p + own[1])), (2 * k + 1, "\n".join(own[2] + p + own[3]))]
+        want += [rows[-2][1], "\n".join(own[2] + own[3])]
+    rows.append((9, "\n".join([lines[60]] * 40)))
+    got = {r.doc_id: r for r in line_dedup.remove_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [got[i].text for i in range(6)] == want and [got[i].n_chunks_removed for i in range(6)] == [0, 1] * 3
+    assert set(got[9].text.split("\n")) == {lines[60]} and 5 <= len(got[9].text.split("\n")) < 10
+
+
 @pytest.fixture(scope="module")
 def vocabulary():
     if "TOKENIZER_DIR" not in os.environ:
