@@ -164,6 +164,17 @@ def test_quality_keeps_good_documents(spark):
     assert got[102].n_repeat_words == got[102].n_words == 180 and got[100].n_words == 0
 
 
+def test_quality_rejects_what_labels_call_bad(spark):
+    # Tables of digits and texts in capitals, made up for this test; half of each kind has no label.
+    bad = [" ".join(str(hash((i, k)) % 10**5) if k % 4 else w for k, w in enumerate(prose(i, 120).split())) for i in range(300, 320)]
+    bad += [prose(i, 120).upper() for i in range(320, 340)]
+    rows = [(i, prose(i, 120)) for i in range(300)] + list(enumerate(bad, 300))
+    labels = spark.createDataFrame([(i, int(i < 300)) for i in range(0, 340, 2)], "doc_id long, quality int")
+    got = quality_rules.judge_quality(spark.createDataFrame(rows, "doc_id long, text string"), labels).collect()
+    kept = {r.doc_id for r in got if r.kept}
+    assert not any(r.base_failed for r in got) and not kept & set(range(300, 340)) and len(kept) >= 297
+
+
 def test_toxicity_on_documents_it_has_not_seen(spark):
     # "grobnik" and "zlotz" are insults made up for this test.
     rows = [(i, prose(i, 80) + (" you grobnik" + prose(i + 1000, 20) + " zlotz" if i % 4 == 0 else "")) for i in range(600)] + [(9999, None)]
