@@ -3,7 +3,7 @@
 Every page is parsed into elements.  A hash of each element outside the article
 is counted by host; elements that recur on many pages of their host are
 template and go.  Navigation, adverts and the like that differ from page to
-page are told by their tag, role or class.
+page are told by their tag, role or class, unless they hold the article.
 """
 
 from __future__ import annotations
@@ -27,8 +27,11 @@ _VOID = set("area base br col embed hr img input link meta param source track wb
 _BLOCK = set("""address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption figure footer
 form h1 h2 h3 h4 h5 h6 head header hgroup hr html li main menu nav ol option p pre section summary table tbody td tfoot th thead tr
 ul""".split())
-_DROPPED = _RAW | set("head nav header footer aside form menu dialog button select input label fieldset".split())
+_DROPPED = _RAW | set("head nav header footer aside menu dialog button select input label fieldset".split())
 _MAIN = {"article", "main"}
+_TITLED = set("h1 h2 h3 h4 h5 h6 hgroup section".split())  # inside an article their ids repeat words of its headings
+# How an element is told to be beside the text: by a name, which an article inside it disproves, or for certain.
+_NAMED, _CERTAIN = 1, 2
 # Words in class, id or role that name parts of a page beside its text.
 _ASIDE = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|sidebar|footer|masthead|cookies?|consent"
                     r"|notice|popup|modal|newsletter|subscribe|share|social|related|recommend\w*|comments?|disqus|replies|respond|search"
@@ -40,17 +43,22 @@ _CLOSES = {"p": _BLOCK, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "t
            "option": {"option"}}
 
 
-def _is_aside(tag: str, attributes: str, in_main: bool) -> bool:
-    """Whether an element is named as something beside the text."""
+def _is_aside(tag: str, attributes: str, in_main: bool) -> int:
+    """Whether an element is something beside the text: 0, _NAMED or _CERTAIN."""
     if tag in _DROPPED and not (tag == "header" and in_main):
-        return True
+        return _CERTAIN
+    found = _NAMED if tag == "form" else 0
     if not attributes or tag in ("html", "body", "main"):
-        return False
+        return found
     for name, a, b, c in _ATTRIBUTE.findall(attributes):
-        value = a or b or c or ""
-        if name.lower() == "hidden" or _ASIDE.search(value) or not in_main and _PAGE_HEADER.search(value):
-            return True
-    return False
+        value, name = a or b or c or "", name.lower()
+        if name == "hidden":
+            return _CERTAIN
+        if name == "id" and in_main and tag in _TITLED:
+            continue
+        if _ASIDE.search(value) or not in_main and _PAGE_HEADER.search(value):
+            found = _NAMED
+    return found
 
 
 def read_page(page: str, template: frozenset[int] | set[int] = frozenset()) -> tuple[str, set[int]]:
@@ -59,12 +67,16 @@ def read_page(page: str, template: frozenset[int] | set[int] = frozenset()) -> t
     The main part is what ``article`` and ``main`` elements hold, or the whole
     page if it has none.  Elements whose hash is in ``template`` are left out.
     Unclosed elements end with their parent; stray end tags are ignored.
+
+    Neither its own name nor that of an element or form around it makes an
+    article go.  Only articles inside another one, such as readers' comments,
+    are judged by names.
     """
     blocks: list[tuple[str, bool]] = []
     line: list[str] = []
     hashes: set[int] = set()
-    # Open elements: tag, start, beside the text, in the main part, blocks before it, holds a main part.
-    stack = [["", 0, False, False, 0, True]]
+    # Open elements: tag, start, beside the text, in the main part, blocks before it, holds a main part, goes unless it does.
+    stack = [["", 0, 0, False, 0, True, False]]
 
     def flush() -> None:
         text = _SPACES.sub(" ", "".join(line)).strip()
@@ -73,9 +85,11 @@ def read_page(page: str, template: frozenset[int] | set[int] = frozenset()) -> t
             blocks.append((text, stack[-1][3]))
 
     def close(end: int) -> None:
-        tag, start, _, main, before, holds_main = stack[-1]
+        tag, start, _, main, before, holds_main, named = stack[-1]
         if tag in _BLOCK:
             flush()
+            if named and not holds_main:
+                del blocks[before:]
             if not main and not holds_main:
                 mark = int.from_bytes(hashlib.blake2b(page[start:end].encode(errors="replace"), digest_size=8).digest(), signed=True)
                 hashes.add(mark)
@@ -113,13 +127,15 @@ def read_page(page: str, template: frozenset[int] | set[int] = frozenset()) -> t
             end = low.find(f"</{tag}", at)
             at = len(page) if end < 0 else (page.find(">", end) + 1 or len(page))
         elif tag not in _VOID and not m[3].endswith("/"):
-            _, _, beside, main, _, _ = stack[-1]
-            beside = beside or _is_aside(tag, m[3], main)
-            if tag in _MAIN and not beside and not main:
-                main = True
+            _, _, beside, main, *_ = stack[-1]
+            own = _is_aside(tag, m[3], main)
+            if tag in _MAIN and max(beside, own) < _CERTAIN and not any(e[0] == "article" for e in stack):
+                beside, own, main = 0, 0, True
                 for e in stack:
                     e[5] = True
-            stack.append([tag, m.start(), beside, main, len(blocks), False])
+            # What a named block holds is only known at its end.
+            named = own == _NAMED and tag in _BLOCK
+            stack.append([tag, m.start(), beside if named else max(beside, own), main, len(blocks), False, named])
     while len(stack) > 1:
         close(len(page))
     flush()

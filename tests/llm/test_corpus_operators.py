@@ -194,3 +194,18 @@ def test_page_text(spark):
     got = {r.page_id: r.text for r in page_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got[3] == "Story 3 & more text\nEnd 3" and got[20] == "Title\nOne two\nThree <4"
     assert (got[21], got[22], got[23]) == ("", "plain", "deep")
+
+
+@pytest.mark.parametrize("page", [
+    '<article class="post tag-search"><p>Story</article>', '<div class="content has-sidebar"><nav>Menu</nav><article><p>Story</article></div>',
+    "<body><form><input><article><p>Story</article></form>", '<main><div class="nav-open"><article><p>Story</article></div></main>',
+    '<x-page class="has-sidebar"><article><p>Story</article></x-page>',
+    '<article><p>Story<div class="comments"><article class="comment">Me too</article></div></article>',
+    '<article><p>Story<form>Join us</form></article><div class="related">More</div>', "<aside><article>Offer</article></aside><p>Story"])
+def test_names_do_not_drop_articles(page):
+    assert page_text.read_page(page)[0] == "Story"
+
+
+def test_article_keeps_sections_whose_ids_repeat_headings():
+    page = '<article><h2 id="social-history">Social history</h2><section id="related-work"><p>Earlier work</section></article>'
+    assert page_text.read_page(page)[0] == "Social history\nEarlier work"
