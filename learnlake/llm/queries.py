@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from learnlake.llm import decontamination, license_scan, line_dedup, ngram_join, packing, page_text, piece_codec, quality_rules, toxicity
+from learnlake.llm import (decontamination, license_scan, line_dedup, ngram_join, packing, page_text, personal_data, phrases, piece_codec,
+                           quality_rules, toxicity)
 from learnlake.llm.tables import corpus_table
 
 
@@ -60,3 +61,14 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page."""
     return page_text.extract_main_text(corpus_table(spark, tables_dir, "pages"))
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 most closely tied phrases of each language."""
+    return phrases.mine_collocations(corpus_table(spark, tables_dir, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document, with a digest of what the fixed patterns find."""
+    found = personal_data.find_personal_data(corpus_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2("exact", 256).alias("base_sha256"), "spans")
