@@ -26,6 +26,7 @@ from learnlake.llm.tables import saved
 SHARDS = 8
 WIDEST = 3  # words
 FILTER_BITS, PARTS = 27, 64
+_SLICE_BYTES = 1 << 19  # of text at a time; all runs of a slice take about 60 times as much
 _PART_BITS = FILTER_BITS - PARTS.bit_length() + 1
 
 _BREAK = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
@@ -70,7 +71,7 @@ class Grams:
 
 def _slices(batch: pa.RecordBatch) -> Iterator[tuple[Grams, pa.Array]]:
     """The runs of each slice of (lang, text), and its languages."""
-    for at, to, data, offsets in wordhash.text_slices(batch.column(1)):
+    for at, to, data, offsets in wordhash.text_slices(batch.column(1), _SLICE_BYTES):
         langs = batch.column(0).slice(at, to - at).dictionary_encode()
         names = wordhash.hash_texts(langs.dictionary.to_pylist())
         yield Grams(data, offsets, names[langs.indices.to_numpy()]), langs

@@ -200,10 +200,18 @@ def _best_pieces(v: PieceVocabulary, flat: np.ndarray, offsets: np.ndarray) -> t
     return out, np.concatenate([[0], ends])
 
 
+def _solve(v: PieceVocabulary, flat: np.ndarray, offsets: np.ndarray, portion: int = 1 << 17) -> tuple[np.ndarray, np.ndarray]:
+    """``_best_pieces`` over portions of about ``portion`` bytes, since it takes some hundred bytes for each byte."""
+    cuts = np.unique(np.append(np.searchsorted(offsets, np.arange(0, offsets[-1], portion)), len(offsets) - 1))
+    parts = [_best_pieces(v, flat[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+    sizes = np.concatenate([np.diff(ends) for _, ends in parts])
+    return np.concatenate([ids for ids, _ in parts]), np.concatenate([[0], np.cumsum(sizes)])
+
+
 class SolvedSegments:
     """Segments that a Python worker has met and their ids, so that common words are solved once."""
 
-    LIMIT = 2_000_000  # segments remembered, about 100 MB; beyond it the memory starts anew
+    LIMIT = 500_000  # segments remembered, about 25 MB; beyond it the memory starts anew
     _by_vocabulary: ClassVar[dict[str, SolvedSegments]] = {}
 
     @classmethod
@@ -224,7 +232,7 @@ class SolvedSegments:
         new[~new] = self.hashes[at[~new]] != hashes[~new]
         if new.any():
             places, offsets = _gather(bounds, sample[new])
-            ids, ends = _best_pieces(v, data[places], offsets)
+            ids, ends = _solve(v, data[places], offsets)
             # Kept in the order of the hashes.
             both = np.concatenate([self.hashes, hashes[new]])
             order = np.argsort(both, kind="stable")
