@@ -91,7 +91,7 @@ STREAMS = {
     "province_totals": lambda r, a: stream_jobs.run_province_totals(
         r, r.sparkSession.read.parquet(a.ip_blocks), a.out, a.out + "_top", a.checkpoint, trigger=a.trigger),
     "video_watch_time": lambda r, a: stream_jobs.run_video_watch_time(
-        r, a.out + "/plays", a.out + "/watch_time", a.out + "/intervals", a.checkpoint, a.trigger),
+        r, a.out + "/watch_time", a.out + "/intervals", a.checkpoint, a.trigger),
     "watch_time_by_dimension": lambda r, a: stream_jobs.run_watch_time_by_dimension(
         r, a.out, a.checkpoint, a.trigger),
     "topic_landing": lambda r, a: stream_jobs.run_topic_landing(r, a.out, a.checkpoint, a.trigger),

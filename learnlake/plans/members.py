@@ -198,20 +198,27 @@ def payment_history(payments: DataFrame, vip_levels: DataFrame, dt: str) -> Data
     return _close_versions(daily)
 
 
-def update_payment_history(previous: DataFrame, payments: DataFrame, vip_levels: DataFrame,
-                           dt: str) -> DataFrame:
-    """Fold day ``dt`` into an existing history.
-
-    The day's versions replace any earlier load of the same day; running
-    totals and end dates of the key's later versions are recomputed, so
-    loading days late, twice or out of order gives the same history as
-    loading each day once in order.
+def payment_day(payments: DataFrame, vip_levels: DataFrame, dt: str) -> DataFrame:
+    """The versions that day ``dt`` opens, before they are chained to others."""
+    return (_daily_versions(payments.where(F.col("dt") == dt), vip_levels)
+            .select("uid", "dn", "vip_level", F.to_date(F.lit(dt), "yyyyMMdd").alias("start_time"), "day_paymoney"))
+
+
+def replace_payment_day(previous: DataFrame, day: DataFrame, dt: str) -> DataFrame:
+    """``previous`` with the versions of day ``dt`` replaced by those in ``day``.
+
+    Running totals and end dates of later versions are recomputed, so loading
+    days late, twice or out of order gives the same history as loading each
+    day once in order.
     """
-    day = F.to_date(F.lit(dt), "yyyyMMdd")
-    kept = previous.where(F.col("start_time") != day).select("uid", "dn", "vip_level", "start_time", "day_paymoney")
-    new = (_daily_versions(payments.where(F.col("dt") == dt), vip_levels)
-           .select("uid", "dn", "vip_level", day.alias("start_time"), "day_paymoney"))
-    return _close_versions(kept.unionByName(new))
+    columns = ["uid", "dn", "vip_level", "start_time", "day_paymoney"]
+    kept = previous.where(F.col("start_time") != F.to_date(F.lit(dt), "yyyyMMdd")).select(*columns)
+    return _close_versions(kept.unionByName(day.select(*columns)))
+
+
+def update_payment_history(previous: DataFrame, payments: DataFrame, vip_levels: DataFrame, dt: str) -> DataFrame:
+    """Fold day ``dt`` into an existing history, replacing any earlier load of that day."""
+    return replace_payment_day(previous, payment_day(payments, vip_levels, dt), dt)
 
 
 def member_payment_cogroup(payments: DataFrame, registrations: DataFrame) -> DataFrame:

@@ -62,12 +62,12 @@ def question_history(answers: DataFrame) -> DataFrame:
     return question_history_from_sets(_question_sets(answers))
 
 
-def mastery_from_sets(sets: DataFrame, questions: int = 30) -> DataFrame:
+def mastery_from_sets(sets: DataFrame, questions: int = 30, keep: Sequence[str] = ()) -> DataFrame:
     qz_count = F.size("questions").cast("bigint")
     correct = F.col("qz_istrue").cast("double") / F.col("qz_sum").cast("double")
     mastery = (qz_count.cast("double") / F.lit(float(questions))) * correct
     return sets.select(*KEY, "qz_sum", qz_count.alias("qz_count"), "qz_istrue", correct.alias("correct_rate"),
-                       mastery.alias("mastery_rate"), "createtime", F.localtimestamp().alias("updatetime"))
+                       mastery.alias("mastery_rate"), "createtime", F.localtimestamp().alias("updatetime"), *keep)
 
 
 def knowledge_mastery(answers: DataFrame, questions: int = 30) -> DataFrame:

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnlake.plans import exams, members, sales
-from learnlake.session import checkpoint_dir
-from learnlake.sources.files import read_if_present, write_partitioned
+from learnlake.sources.files import write_partitioned
+from learnlake.sources.keyed import NEW, KeyedTable, read_keyed, read_keyed_if_present
 
 
 def _path(root: str, layer: str, name: str) -> str:
@@ -79,23 +79,28 @@ def build_member_day(spark: SparkSession, inputs: Mapping[str, DataFrame], dt: s
 
 
 def update_payment_history_table(spark: SparkSession, payments: DataFrame, vip_levels: DataFrame, dt: str,
-                                 root: str) -> DataFrame:
-    """Fold day ``dt`` into the stored payment history and replace it.
+                                 root: str, buckets: int = 16) -> DataFrame:
+    """Fold day ``dt`` into the stored payment history and return it.
 
-    The new history is checkpointed (reliably, under the session's
-    checkpoint folder) before the old files are overwritten, so the
-    overwrite never reads the files it is replacing.
+    Only the buckets of members with payments on that day, now or in an
+    earlier load of it, are read and written.  The old history stays readable
+    until the new one is complete.
     """
     path = _path(root, "dws", "member_payment_history")
-    previous = read_if_present(spark, path)
-    if previous is None:
-        new = members.payment_history(payments, vip_levels, dt)
-    else:
-        new = members.update_payment_history(previous, payments, vip_levels, dt)
-    checkpoint_dir(spark)
-    new = new.checkpoint(eager=True)
-    new.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    table = KeyedTable(path, ["uid", "dn"], buckets)
+    stored = read_keyed_if_present(spark, path)
+    if stored is None:
+        table.write(members.payment_history(payments, vip_levels, dt), combine=lambda both: both.drop(NEW))
+        return read_keyed(spark, path)
+    day = members.payment_day(payments, vip_levels, dt)
+    # Members whose payments of an earlier load are gone are touched too, by a row without an amount.
+    before = stored.where(F.col("start_time") == F.to_date(F.lit(dt), "yyyyMMdd")).select("uid", "dn", "start_time")
+
+    def combine(both: DataFrame) -> DataFrame:
+        return members.replace_payment_day(both.where(~F.col(NEW)), both.where(F.col(NEW) & F.col("loaded")), dt)
+    table.write(day.withColumn("loaded", F.lit(True)).unionByName(before.withColumn("loaded", F.lit(False)), allowMissingColumns=True),
+                combine=combine)
+    return read_keyed(spark, path)
 
 
 def build_sales_day(spark: SparkSession, courses: DataFrame, carts: DataFrame, payments: DataFrame, dt: str,

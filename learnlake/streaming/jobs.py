@@ -4,6 +4,7 @@ Each runner takes a stream of raw records (see ``stream_topic``), applies the
 metric's batch transformation and writes through a replay-safe sink; all
 progress and aggregation state live in ``checkpoint``, so a stopped job
 resumes where it left off without losing or double-counting records.
+Results are keyed tables: ``read_keyed`` gives one current row per key.
 Running keyed state (question sets, totals) uses the RocksDB state store,
 since lifetime totals never expire.
 
@@ -14,19 +15,19 @@ since lifetime totals never expire.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from learnlake.operators.joins import join_ip_range
 from learnlake.functions import ipv4_to_long
 from learnlake.plans import metrics
 from learnlake.sources import topics
-from learnlake.sources.files import read_if_present
-from learnlake.streaming.sinks import replace_sink, upsert_sink, write_batch
+from learnlake.sources.keyed import NEW, KeyedTable, committed_note, read_keyed
+from learnlake.streaming.sinks import replace_sink, upsert_sink, upsert_tables_sink
 
 LIVE_TRIGGER = {"processingTime": "3 seconds"}
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -50,99 +51,79 @@ def run_registrations_sliding(records: DataFrame, out: str, checkpoint: str, siz
     if lateness:
         regs = regs.withWatermark(time_col, lateness)
     counts = metrics.registrations_sliding(regs, size, slide, time_col)
-    return _start(counts, upsert_sink(out), checkpoint, trigger, "update", "registrations_sliding")
+    return _start(counts, upsert_sink(out, ["window_start", "platform"], checkpoint), checkpoint, trigger, "update",
+                  "registrations_sliding")
 
 
 def run_registrations_total(records: DataFrame, out: str, checkpoint: str,
                             trigger: Mapping = LIVE_TRIGGER) -> StreamingQuery:
     counts = metrics.registrations_total(topics.parse_registrations(records))
-    return _start(counts, upsert_sink(out), checkpoint, trigger, "update", "registrations_total")
+    return _start(counts, upsert_sink(out, ["platform"], checkpoint, buckets=1), checkpoint, trigger, "update", "registrations_total")
 
 
 def run_question_history(records: DataFrame, out: str, checkpoint: str,
                          trigger: Mapping = LIVE_TRIGGER) -> StreamingQuery:
     use_rocksdb_state(records.sparkSession)
     sets = metrics._question_sets(topics.parse_answers(records))
-    return _start(sets, upsert_sink(out, metrics.question_history_from_sets), checkpoint, trigger, "update",
-                  "question_history")
+    return _start(sets, upsert_sink(out, metrics.KEY, checkpoint, metrics.question_history_from_sets), checkpoint, trigger,
+                  "update", "question_history")
 
 
 def run_knowledge_mastery(records: DataFrame, out: str, checkpoint: str, questions: int = 30,
                           trigger: Mapping = LIVE_TRIGGER) -> StreamingQuery:
     use_rocksdb_state(records.sparkSession)
     sets = metrics._question_sets(topics.parse_answers(records))
-    return _start(sets, upsert_sink(out, lambda b: metrics.mastery_from_sets(b, questions)), checkpoint, trigger,
-                  "update", "knowledge_mastery")
+    return _start(sets, upsert_sink(out, metrics.KEY, checkpoint, lambda b: metrics.mastery_from_sets(b, questions)), checkpoint,
+                  trigger, "update", "knowledge_mastery")
 
 
-def mastery_transaction(out: str, questions: int = 30):
-    """``foreachBatch`` step committing a batch's mastery rows and its offsets in one write.
+def mastery_transaction(out: str, checkpoint: str, questions: int = 30):
+    """``foreachBatch`` step committing a batch's mastery rows and the stream's progress in one step.
 
-    The running state is the result table itself: the touched keys' latest
-    versions from *earlier* batches are merged with this batch, so replaying
-    a batch recomputes the same rows and replaces its own partition.
+    The running state is the result table itself: each row keeps its question
+    ids, and only the buckets of touched keys are read and written.
     """
-    key = metrics.KEY
+    table = KeyedTable(out, metrics.KEY, writer=checkpoint)
+
+    def add(both: DataFrame) -> DataFrame:
+        sets = both.groupBy(*metrics.KEY).agg(
+            F.sum("qz_sum").alias("qz_sum"), F.array_distinct(F.flatten(F.collect_list("questions"))).alias("questions"),
+            F.sum("qz_istrue").alias("qz_istrue"), F.min("createtime").alias("createtime"), F.max(NEW).alias("touched"),
+            F.max("updatetime").alias("written"))
+        rows = metrics.mastery_from_sets(sets, questions, keep=["questions", "touched", "written"])
+        return rows.withColumn("updatetime", F.when(F.col("touched"), F.col("updatetime")).otherwise(F.col("written"))).drop("touched", "written")
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        delta = metrics._question_sets(topics.parse_answers(batch))
-        merged = delta
-        prior = _prior_sets(spark, out, batch_id)
-        if prior is not None:
-            prior = prior.join(delta.select(*key), key, "left_semi")
-            both = delta.join(prior, key, "left")
-            merged = both.select(
-                *key,
-                (F.col("qz_sum") + F.coalesce("p_sum", F.lit(0))).alias("qz_sum"),
-                F.array_union(F.col("questions"), F.coalesce("p_questions", F.col("questions")))
-                .alias("questions"),
-                (F.col("qz_istrue") + F.coalesce("p_istrue", F.lit(0))).alias("qz_istrue"),
-                F.least("createtime", "p_createtime").alias("createtime"))
-        results = (metrics.mastery_from_sets(merged, questions)
-                   .join(merged.select(*key, "questions"), key).withColumn("kind", F.lit("result")))
-        progress = (batch.groupBy("topic", "kafka_partition").agg(F.max("kafka_offset").alias("kafka_offset"))
-                    .withColumn("kind", F.lit("progress")))
-        write_batch(results.unionByName(progress, allowMissingColumns=True), batch_id, out)
+        progress = {f"{r['topic']}-{r['kafka_partition']}": r["at"] for r in batch.groupBy("topic", "kafka_partition").agg(
+            F.max("kafka_offset").alias("at")).collect()}  # one row for each partition of the topic
+        before = json.loads(committed_note(batch.sparkSession, out) or "{}")
+        sets = metrics._question_sets(topics.parse_answers(batch)).withColumn("updatetime", F.lit(None).cast("timestamp_ntz"))
+        table.write(sets, batch_id, combine=add, note=json.dumps(before | progress))
     return run
 
 
-def _prior_sets(spark: SparkSession, out: str, batch_id: int) -> DataFrame | None:
-    stored = read_if_present(spark, out)
-    if stored is None:
-        return None
-    key = metrics.KEY
-    rows = stored.where((F.col("kind") == "result") & (F.col("batch_id") < batch_id))
-    latest = rows.groupBy(*key).agg(F.max_by(F.struct("qz_sum", "questions", "qz_istrue", "createtime"),
-                                             F.col("batch_id")).alias("v"))
-    return latest.select(*key, F.col("v.qz_sum").alias("p_sum"), F.col("v.questions").alias("p_questions"),
-                         F.col("v.qz_istrue").alias("p_istrue"), F.col("v.createtime").alias("p_createtime"))
+def committed_progress(spark: SparkSession, out: str) -> dict[str, int]:
+    """Highest offset by ``topic-partition`` whose records the mastery table at ``out`` holds."""
+    return json.loads(committed_note(spark, out) or "{}")
 
 
 def run_knowledge_mastery_transactional(records: DataFrame, out: str, checkpoint: str, questions: int = 30,
                                         trigger: Mapping = LIVE_TRIGGER) -> StreamingQuery:
     answers = records.where(F.col("topic") == "qz_log")
-    return _start(answers, mastery_transaction(out, questions), checkpoint, trigger, "append",
+    return _start(answers, mastery_transaction(out, checkpoint, questions), checkpoint, trigger, "append",
                   "knowledge_mastery_transactional")
 
 
 def read_mastery(spark: SparkSession, out: str) -> DataFrame:
     """Current mastery rows from a transactional mastery table."""
-    rows = spark.read.parquet(out).where(F.col("kind") == "result").drop("kind", "topic", "kafka_partition",
-                                                                         "kafka_offset", "questions")
-    return read_current_rows(rows, metrics.KEY)
-
-
-def read_current_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    values = [c for c in rows.columns if c not in keys and c != "batch_id"]
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    return read_keyed(spark, out).drop("questions")
 
 
 def run_page_view_totals(records: DataFrame, out: str, checkpoint: str,
                          trigger: Mapping = LIVE_TRIGGER) -> StreamingQuery:
     totals = metrics.page_view_totals(topics.parse_page_views(records))
-    return _start(totals, upsert_sink(out), checkpoint, trigger, "update", "page_view_totals")
+    return _start(totals, upsert_sink(out, ["last_page_id", "page_id", "next_page_id"], checkpoint), checkpoint, trigger, "update",
+                  "page_view_totals")
 
 
 def run_page_funnel(records: DataFrame, out: str, checkpoint: str, pages: Sequence[int] = (1, 2, 3),
@@ -150,8 +131,8 @@ def run_page_funnel(records: DataFrame, out: str, checkpoint: str, pages: Sequen
     """Per-page counts in complete mode (one row per page) and the funnel rebuilt every batch."""
     views = topics.parse_page_views(records).where(F.col("page_id").isin(list(pages)))
     counts = views.groupBy("page_id").agg(F.count(F.lit(1)).alias("num"))
-    return _start(counts, replace_sink(out, lambda b: metrics.page_funnel_from_counts(b, pages)), checkpoint,
-                  trigger, "complete", "page_funnel")
+    return _start(counts, replace_sink(out, checkpoint, lambda b: metrics.page_funnel_from_counts(b, pages)),
+                  checkpoint, trigger, "complete", "page_funnel")
 
 
 def run_province_totals(records: DataFrame, blocks: DataFrame, out: str, top_out: str, checkpoint: str,
@@ -161,49 +142,43 @@ def run_province_totals(records: DataFrame, blocks: DataFrame, out: str, top_out
     located = join_ip_range(views, ipv4_to_long("ip"), blocks, carry=["province"])
     totals = located.groupBy("province").agg(F.count(F.lit(1)).alias("num"))
 
+    every, best = replace_sink(out, checkpoint), replace_sink(top_out, checkpoint, lambda b: metrics.top_provinces(b, k))
+
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        write_batch(batch, batch_id, out)
-        write_batch(metrics.top_provinces(batch, k), batch_id, top_out)
+        every(batch, batch_id)
+        best(batch, batch_id)
         batch.unpersist()
     return _start(totals, sink, checkpoint, trigger, "complete", "province_totals")
 
 
-def video_batch(plays_store: str, times_out: str, intervals_out: str):
-    """``foreachBatch`` step for plays: store the batch's plays, then recompute the touched keys.
+def run_video_watch_time(records: DataFrame, times_out: str, intervals_out: str, checkpoint: str,
+                         trigger: Mapping = LIVE_TRIGGER) -> StreamingQuery:
+    """Watch times and watched parts per (user, courseware, video).
 
-    Effective time depends on the order of all of a key's plays, so each
-    touched (user, courseware, video) is recomputed from its stored plays of
-    this and earlier batches.
+    Effective time depends on the order of all of a key's plays, so the
+    stream's state holds them.  A batch gives the plays of the keys it touches,
+    late ones included, and only those keys are computed and written.
     """
-    key = metrics.PLAY_KEY
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        plays = topics.parse_plays(batch).drop("value")
-        write_batch(plays, batch_id, plays_store)
-        touched = plays.select(*key).distinct()
-        stored = T.StructType([*plays.schema.fields, T.StructField("batch_id", T.LongType())])  # known before the first play
-        history = (spark.read.schema(stored).parquet(plays_store).where(F.col("batch_id") <= batch_id)
-                   .join(touched, key, "left_semi").drop("batch_id"))
-        history = history.persist()
-        write_batch(metrics.video_watch_time(history), batch_id, times_out)
-        write_batch(metrics.watched_intervals(history), batch_id, intervals_out)
-        history.unpersist()
-    return run
-
-
-def run_video_watch_time(records: DataFrame, plays_store: str, times_out: str, intervals_out: str,
-                         checkpoint: str, trigger: Mapping = LIVE_TRIGGER) -> StreamingQuery:
-    plays = records.where(F.col("topic") == "course_learn")
-    return _start(plays, video_batch(plays_store, times_out, intervals_out), checkpoint, trigger, "append",
-                  "video_watch_time")
+    use_rocksdb_state(records.sparkSession)
+    plays = topics.parse_plays(records).groupBy(*metrics.PLAY_KEY).agg(
+        F.collect_list(F.struct("ps", "pe", "ts", "te", "wall")).alias("plays"))
+    each = lambda batch: batch.select(*metrics.PLAY_KEY, F.inline("plays"))
+    return _start(plays, upsert_tables_sink({
+        times_out: (metrics.PLAY_KEY, lambda b: metrics.video_watch_time(each(b))),
+        intervals_out: (metrics.PLAY_KEY, lambda b: metrics.watched_intervals(each(b))),
+    }, checkpoint), checkpoint, trigger, "update", "video_watch_time")
 
 
 def run_watch_time_by_dimension(records: DataFrame, out: str, checkpoint: str,
                                 trigger: Mapping = LIVE_TRIGGER) -> StreamingQuery:
+    """Five keyed tables of watch time totals, one under ``out`` for each dimension."""
     totals = metrics.watch_time_by_dimension(topics.parse_plays(records))
-    return _start(totals, upsert_sink(out), checkpoint, trigger, "update", "watch_time_by_dimension")
+
+    def of(dimension: str):
+        return lambda batch: batch.where(F.col("dimension") == dimension).select("value", "totaltime")
+    return _start(totals, upsert_tables_sink({f"{out}/{d}": (["value"], of(d)) for d in metrics.WATCH_DIMENSIONS}, checkpoint),
+                  checkpoint, trigger, "update", "watch_time_by_dimension")
 
 
 def run_topic_landing(records: DataFrame, out: str, checkpoint: str,
@@ -223,7 +198,7 @@ def run_error_lines(records: DataFrame, out: str, checkpoint: str,
 def run_word_count(records: DataFrame, out: str, checkpoint: str, slice_: str = "3 seconds",
                    trigger: Mapping = LIVE_TRIGGER) -> StreamingQuery:
     counts = metrics.word_count_by_slice(records, slice_)
-    return _start(counts, upsert_sink(out), checkpoint, trigger, "update", "stream_word_count")
+    return _start(counts, upsert_sink(out, ["window_start", "word"], checkpoint), checkpoint, trigger, "update", "stream_word_count")
 
 
 def publish(df: DataFrame, topic: str, options: Mapping[str, str], columns: Sequence[str] | None = None,

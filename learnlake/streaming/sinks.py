@@ -1,79 +1,55 @@
-"""Replay-safe sinks for ``foreachBatch``.
-
-A micro-batch can be re-run after a failure, so every sink here writes the
-batch under its batch id with dynamic partition overwrite: a replayed batch
-replaces its own partition instead of adding to it, and a failed write
-commits nothing.  Results are *absolute* values per key (streaming
-aggregations in update mode emit the key's new total), so the current
-table is simply the newest version of each key.
+"""Sinks for ``foreachBatch`` that leave one current row per key.
+
+Streaming aggregations in update mode emit the new total of every key that a
+batch touched, so a batch puts its rows in place of the stored ones.  Results
+live in keyed tables (``learnlake.sources.keyed``): a batch that is run again
+after a failure changes nothing, and a failed one leaves the table as it was.
 """
 
 from __future__ import annotations
 
-import os
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from collections.abc import Callable, Mapping, Sequence
 
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
 
-def write_batch(batch: DataFrame, batch_id: int, path: str, extra_partitions: Sequence[str] = ()) -> None:
-    """Write one batch under ``batch_id=<id>``, replacing that batch if it was written before."""
-    (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*extra_partitions, "batch_id").parquet(path))
+from learnlake.sources.keyed import KeyedTable
 
+Sink = Callable[[DataFrame, int], None]
+Transform = Callable[[DataFrame], DataFrame]
 
-def read_current(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """The newest version of every key across all written batches (NULL keys included)."""
-    versions = spark.read.parquet(path)
-    values = [c for c in versions.columns if c not in keys and c != "batch_id"]
-    latest = (versions.groupBy(*keys)
-              .agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
+def upsert_sink(path: str, keys: Sequence[str], checkpoint: str, transform: Transform | None = None, buckets: int = 16) -> Sink:
+    """Put each batch's (optionally transformed) rows in place of the stored rows with their keys."""
+    table = KeyedTable(path, keys, buckets, writer=checkpoint)
 
-def upsert_sink(path: str, transform=None):
-    """A ``foreachBatch`` function storing each batch's (optionally transformed) rows by batch id."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        out = transform(batch) if transform else batch
-        write_batch(out, batch_id, path)
+        table.write(transform(batch) if transform else batch, batch_id)
     return sink
 
 
-def replace_sink(path: str, transform=None):
-    """A ``foreachBatch`` function replacing a small result table (leaderboards, funnels) every batch."""
+def replace_sink(path: str, checkpoint: str, transform: Transform | None = None) -> Sink:
+    """Replace a small result table, such as a leaderboard or a funnel, after every batch."""
+    table = KeyedTable(path, [], buckets=1, writer=checkpoint)
+
     def sink(batch: DataFrame, batch_id: int) -> None:
-        out = transform(batch) if transform else batch
-        write_batch(out, batch_id, path)
+        table.write(transform(batch) if transform else batch, batch_id, replace=True)
     return sink
 
 
-def transactional_sink(path: str, transform=None, offsets: bool = True):
-    """Results and stream progress of a batch committed by one write.
+def upsert_tables_sink(tables: Mapping[str, tuple[Sequence[str], Transform]], checkpoint: str, buckets: int = 16) -> Sink:
+    """Derive several keyed tables, given as path: (keys, transform), from each batch.
 
-    Each batch writes one table holding its result rows (``kind='result'``)
-    and its progress rows (``kind='progress'``: the highest offset read per
-    topic partition).  Both become visible together when the write commits;
-    a failed batch leaves neither, and a replayed batch replaces both.
+    The tables become current one after another.  After a stop in between, the
+    repeated batch writes only those that it had not reached.
     """
+    targets = [(KeyedTable(path, keys, buckets, writer=checkpoint), transform) for path, (keys, transform) in tables.items()]
+
     def sink(batch: DataFrame, batch_id: int) -> None:
-        results = transform(batch) if transform else batch
-        rows = results.withColumn("kind", F.lit("result"))
-        if offsets and "kafka_offset" in batch.columns:
-            progress = (batch.groupBy("topic", "kafka_partition")
-                        .agg(F.max("kafka_offset").alias("kafka_offset"))
-                        .withColumn("kind", F.lit("progress")))
-            rows = rows.unionByName(progress, allowMissingColumns=True)
-        write_batch(rows, batch_id, path)
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            for table, transform in targets:
+                table.write(transform(batch), batch_id)
+        finally:
+            batch.unpersist()
     return sink
-
-
-def committed_progress(spark: SparkSession, path: str) -> DataFrame:
-    """Highest committed offset per topic partition, from a transactional sink's table."""
-    rows = spark.read.parquet(path).where(F.col("kind") == "progress")
-    return rows.groupBy("topic", "kafka_partition").agg(F.max("kafka_offset").alias("kafka_offset"))
-
-
-def table_path(root: str, name: str) -> str:
-    return os.path.join(root, name)

@@ -8,6 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from learnlake import jobs
+from learnlake.sources.keyed import read_keyed
 from tests.conftest import data_dir
 
 
@@ -15,6 +16,10 @@ def _rows(spark, path):
     return sorted(map(repr, spark.read.parquet(path).collect()))
 
 
+def _keyed_rows(spark, path):
+    return sorted(map(repr, read_keyed(spark, path).collect()))
+
+
 def test_member_jobs_rerun_to_the_same_tables(spark):
     tables = data_dir("sf0.001")
     lake = tempfile.mkdtemp(prefix="learnlake-jobs-")
@@ -23,11 +28,11 @@ def test_member_jobs_rerun_to_the_same_tables(spark):
     jobs.main(["member_payment_history", *args])
     profile = os.path.join(lake, "dws", "member_profile")
     history = os.path.join(lake, "dws", "member_payment_history")
-    first = (_rows(spark, profile), _rows(spark, history))
+    first = (_rows(spark, profile), _keyed_rows(spark, history))
     jobs.main(["member_profile", *args])
     jobs.main(["member_payment_history", *args])
-    assert (_rows(spark, profile), _rows(spark, history)) == first
-    stored = spark.read.parquet(history)
+    assert (_rows(spark, profile), _keyed_rows(spark, history)) == first
+    stored = read_keyed(spark, history)
     open_versions = stored.where(F.col("end_time") == F.to_date(F.lit("9999-12-31")))
     assert open_versions.count() == stored.select("uid", "dn").distinct().count()
 
