@@ -67,9 +67,12 @@ def run_batch(spark: SparkSession, args) -> None:
         out = build(spark, t, day, root)
     elif job == "sales_detail":
         sale_feed = read_table(spark, tables, "sale_feed")
-        carts = sales.ingest_cart(sale_feed)
+        if args.strategy == "bucketed":  # as sales_detail_load stored them in this warehouse
+            carts, payments = (loading.read_bucketed(spark, root, n) for n in ("cart", "course_payment"))
+        else:
+            carts, payments = sales.ingest_cart(sale_feed), sales.ingest_course_payment(sale_feed)
         detail = warehouse.build_sales_day(spark, sales.ingest_sale_course(read_table(spark, tables, "dim_feed")),
-                                           carts, sales.ingest_course_payment(sale_feed), _day(args, carts), root,
+                                           carts, payments, _day(args, carts), root,
                                            args.strategy)
         out = detail.groupBy("dt").count()
     else:

@@ -66,18 +66,29 @@ def join_sort_merge(a: DataFrame, b: DataFrame, on: Sequence[str], how: str = "l
     return a.hint("merge").join(b.hint("merge"), list(on), how)
 
 
-def join_salted(fact: DataFrame, dim: DataFrame, on: Sequence[str], how: str = "left",
-                salts: int = 100, salt_from: Sequence[str] | None = None) -> DataFrame:
-    """Join spreading every key of ``fact`` over ``salts`` tasks; ``dim`` is copied once per salt.
+def hot_keys(df: DataFrame, on: Sequence[str], share: float = 0.01) -> list[int]:
+    """Hashes of all keys that hold at least ``share`` of the rows, and perhaps of some rarer ones.
+
+    One pass with a frequent-items sketch; never more than ``1 / share`` keys.
+    """
+    keys = df.select(F.xxhash64(*on).alias("key"))
+    return sorted(keys.stat.freqItems(["key"], share).first()[0] or [])
 
-    The salt is a hash of the fact row (``salt_from`` columns, all by
-    default), not a random number, so a retried task salts identically.
-    Identical rows share a salt, which keeps the result exact.  Join keys
-    come from ``fact``, so unmatched rows keep them.
+
+def join_salted(fact: DataFrame, dim: DataFrame, on: Sequence[str], how: str = "left",
+                salts: int = 100, hot_share: float = 0.01) -> DataFrame:
+    """Join spreading the hot keys of ``fact`` over ``salts`` tasks each.
+
+    Only keys with at least ``hot_share`` of the rows are spread, and only
+    their rows of ``dim`` are copied.  The salt is a hash of the fact row, not
+    a random number, so a retried task salts identically; identical rows share
+    one, which keeps the result exact.  Join keys come from ``fact``, so
+    unmatched rows keep them.
     """
-    cols = list(salt_from or fact.columns)
-    salted = fact.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(salts)).cast("int"))
-    copies = dim.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    hot = F.xxhash64(*on).isin(hot_keys(fact, on, hot_share))
+    spread = F.pmod(F.xxhash64(*fact.columns), F.lit(salts)).cast("int")
+    salted = fact.withColumn("_salt", F.when(hot, spread).otherwise(0))
+    copies = dim.withColumn("_salt", F.explode(F.when(hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 

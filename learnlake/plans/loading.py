@@ -16,10 +16,11 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from learnlake.functions import decode_regsource, mask_phone
 from learnlake.sources import feeds as fd
-from learnlake.sources.files import ensure_database, write_bucketed, write_partitioned
+from learnlake.sources.files import bucketed_table, ensure_database, table_at, write_bucketed, write_partitioned
 
 COUNT_SCHEMA = "feed string, lines bigint, accepted bigint, rejected bigint"
 
@@ -56,7 +57,7 @@ def load_feeds(spark: SparkSession, specs: Sequence[fd.FeedSpec], landing: Mappi
             if spec.name in BUCKETED:
                 key, n = BUCKETED[spec.name]
                 ensure_database(spark, layer, os.path.join(warehouse, layer))
-                write_bucketed(accepted, f"{layer}.{spec.name}_bucketed",
+                write_bucketed(accepted, f"{layer}.{spec.name}",
                                table_path(warehouse, layer, f"{spec.name}_bucketed"), n, key, spec.partition_by)
             rejected = fd.rejected_rows(parsed, spec).withColumn("source", F.sha2(F.lit(source), 256).substr(1, 16))
             write_partitioned(rejected, table_path(warehouse, layer, "quarantine"), ["feed", "source"])
@@ -66,6 +67,21 @@ def load_feeds(spark: SparkSession, specs: Sequence[fd.FeedSpec], landing: Mappi
     return spark.createDataFrame(counts, COUNT_SCHEMA)
 
 
+def bucketed_name(warehouse: str, name: str, layer: str = "dwd") -> str:
+    """The catalog name of a feed's table in buckets."""
+    return table_at(f"{layer}.{name}", table_path(warehouse, layer, f"{name}_bucketed"))
+
+
+def read_bucketed(spark: SparkSession, warehouse: str, name: str, layer: str = "dwd") -> DataFrame:
+    """A feed's table in buckets, as ``load_feeds`` stored it under ``warehouse``."""
+    spec, (key, n) = fd.ALL_FEEDS[name], BUCKETED[name]
+    columns = T.StructType.fromDDL(", ".join(f"`{f.name}` {f.spark_type}" for f in spec.fields))
+    ensure_database(spark, layer, os.path.join(warehouse, layer))
+    table = bucketed_table(spark, f"{layer}.{name}", table_path(warehouse, layer, f"{name}_bucketed"), columns, n, key, spec.partition_by)
+    spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    return spark.table(table)
+
+
 def read_detail(spark: SparkSession, warehouse: str, name: str, layer: str = "dwd") -> DataFrame:
     """A stored detail table; partition filters on ``dt``/``dn`` prune folders.
 

@@ -253,6 +253,18 @@ def sales_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
                               sales.ingest_course_payment(sale_feed), _latest_dt(carts))
 
 
+def order_settlement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    sale_feed = read_table(spark, tables_dir, "sale_feed")
+    carts, payments = sales.store_orders(sales.ingest_cart(sale_feed), sales.ingest_course_payment(sale_feed), scratch_path(spark, "orders"))
+    return sales.order_settlement(carts, payments)
+
+
+def course_sales_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    sale_feed = read_table(spark, tables_dir, "sale_feed")
+    return sales.course_sales_report(sales.ingest_sale_course(read_table(spark, tables_dir, "dim_feed")), sales.ingest_cart(sale_feed),
+                                     sales.ingest_course_payment(sale_feed))
+
+
 # --- live metrics (batch form over stored records) --------------------------
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -401,10 +413,10 @@ def compacted_write(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def catalog_table_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     products = read_table(spark, tables_dir, "product_dim")
-    scanned = files.managed_table_roundtrip(products, "product_managed")
     path = scratch_path(spark, "products-external")
+    scanned = files.managed_table_roundtrip(products, files.table_at("product_managed", path))
     products.write.parquet(path)
-    table = "product_external_" + path.rsplit("-", 1)[-1][:12]
+    table = files.table_at("product_external", path)
     external = files.external_table(spark, table, path)
     if scanned != external.count():
         raise RuntimeError("managed and external scans disagree")

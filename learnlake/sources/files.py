@@ -7,6 +7,7 @@ few files, and round trips through CSV, ORC, text and merged-schema Parquet.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -15,6 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Stands for NULL in delimited text, where empty text is a value.
+CSV_NULL = "\\N"
+
+
 def scan_text(spark: SparkSession, path: str) -> DataFrame:
     """One row (``value``) per line of a file, folder or glob."""
     return spark.read.text(path)
@@ -34,7 +39,7 @@ def scan_csv(spark: SparkSession, path: str, sep: str = ",", header: bool = True
     reads every whole-number column as 64-bit so ids keep one type whatever
     their size.
     """
-    df = spark.read.option("sep", sep).option("header", header).option("inferSchema", True).csv(path)
+    df = spark.read.option("sep", sep).option("header", header).option("nullValue", CSV_NULL).option("inferSchema", True).csv(path)
     if widen_integers:
         df = df.select(*[F.col(f.name).cast("bigint") if isinstance(f.dataType, (T.IntegerType, T.ShortType,
                                                                                     T.ByteType))
@@ -43,7 +48,7 @@ def scan_csv(spark: SparkSession, path: str, sep: str = ",", header: bool = True
 
 
 def write_csv(df: DataFrame, path: str, sep: str = ",", header: bool = True) -> None:
-    df.write.mode("overwrite").option("sep", sep).option("header", header).option(
+    df.write.mode("overwrite").option("sep", sep).option("header", header).option("nullValue", CSV_NULL).option(
         "ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
 
 
@@ -91,22 +96,37 @@ def ensure_database(spark: SparkSession, name: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{location}'")
 
 
-def write_bucketed(df: DataFrame, table: str, path: str, buckets: int, key: str,
-                   partition_by: Sequence[str] = ()) -> None:
-    """Bucketed, sorted catalog table over ``path``; reruns replace the partitions written.
+def table_at(name: str, path: str) -> str:
+    """A catalog name for the table over ``path``: ``name`` and a hash of the path, so each warehouse has its own."""
+    return f"{name}_{hashlib.sha256(path.encode()).hexdigest()[:12]}"
 
-    The table is declared (or re-declared over existing files) first and then
-    filled with ``insertInto``, so a later join on ``key`` with a table
-    bucketed the same way needs no shuffle.
-    """
-    spark = df.sparkSession
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+
+def bucketed_table(spark: SparkSession, name: str, path: str, columns: T.StructType, buckets: int, key: str,
+                   partition_by: Sequence[str] = ()) -> str:
+    """Declare a bucketed, sorted table over ``path`` and return its catalog name."""
+    table = table_at(name, path)
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in columns.fields)
     parts = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({cols}) USING parquet {parts} "
               f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS LOCATION '{path}'")
+    return table
+
+
+def write_bucketed(df: DataFrame, name: str, path: str, buckets: int, key: str, partition_by: Sequence[str] = ()) -> str:
+    """Fill a bucketed table over ``path``, replacing the partitions written; returns its catalog name.
+
+    Two tables bucketed alike join on ``key``, alone or with other columns,
+    without a shuffle.  Rows are dealt by bucket first, so each bucket of a
+    partition is one file.
+    """
+    spark = df.sparkSession
+    table = bucketed_table(spark, name, path, df.schema, buckets, key, partition_by)
     ordered = [c for c in df.columns if c not in partition_by] + list(partition_by)
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    df.select(*ordered).write.insertInto(table, overwrite=True)
+    df.select(*ordered).repartition(buckets, key).write.insertInto(table, overwrite=True)
+    if partition_by:  # partitions that an earlier session wrote
+        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    return table
 
 
 def table_append(df: DataFrame, table: str) -> None:

@@ -83,3 +83,9 @@ def assert_matches_sql(df, con, sql: str, drop=()):
     got = rows_of(df, drop)
     assert len(got) == len(want)
     assert got == want
+
+
+def exchanges(df) -> list[str]:
+    """The shuffles that ``df`` is planned with."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]

@@ -4,17 +4,18 @@ from __future__ import annotations
 
 import glob
 import os
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from learnlake import queries
-from learnlake.plans import loading
+from learnlake.plans import loading, sales
 from learnlake.session import scratch_path, warehouse_dir
 from learnlake.sources import feeds as fd
 from learnlake.sources import files
 from learnlake.tables import read_table
-from tests.conftest import assert_matches_sql, rows_of, sql_rows
+from tests.conftest import assert_matches_sql, exchanges, rows_of, sql_rows
 
 
 def test_csv_roundtrip(spark, tables):
@@ -23,6 +24,13 @@ def test_csv_roundtrip(spark, tables):
     assert rows_of(back) == rows_of(read_table(spark, tables, "city_dim"))
 
 
+def test_csv_tells_empty_text_from_null(spark):
+    path = scratch_path(spark, "csv")
+    df = spark.createDataFrame([(1, ""), (2, None), (3, " x "), (4, 'a "b", c')], "id bigint, name string")
+    files.write_csv(df, path)
+    assert rows_of(files.scan_csv(spark, path)) == rows_of(df)
+
+
 def test_merged_schema(spark, tables):
     back = queries.merged_schema_read(spark, tables)
     rows = back.collect()
@@ -70,16 +78,18 @@ def test_member_load_counts_and_rerun(spark, tables, duck):
     assert quarantine.where("feed = 'member_payment'").count() == first["member_payment"][2]
 
 
-def test_sales_load_writes_buckets(spark, tables):
-    counts = {r.feed: r for r in queries.sales_detail_load(spark, tables).collect()}
-    assert set(counts) == {"sale_course", "cart", "course_payment"}
-    cart = spark.table("dwd.cart_bucketed")
-    assert cart.count() == counts["cart"].accepted
-    pay = spark.table("dwd.course_payment_bucketed")
-    spark.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "false")
-    joined = cart.join(pay, ["orderid", "dt", "dn"], "left")
-    plan = joined._jdf.queryExecution().executedPlan().toString()
-    assert "Exchange hashpartitioning" not in plan
+def test_sales_load_writes_buckets_in_every_warehouse(spark, tables):
+    specs = {n: read_table(spark, tables, n) for n in ("dim_feed", "sale_feed")}
+    for warehouse in (tempfile.mkdtemp(prefix="learnlake-lake-") for _ in range(2)):
+        counts = {r.feed: r for r in loading.load_feeds(spark, fd.SALE_FEEDS, specs, warehouse).collect()}
+        assert set(counts) == {"sale_course", "cart", "course_payment"}
+        cart, pay = (loading.read_bucketed(spark, warehouse, n) for n in ("cart", "course_payment"))
+        assert (cart.count(), pay.count()) == (counts["cart"].accepted, counts["course_payment"].accepted)
+        detail = sales.sales_detail(loading.read_detail(spark, warehouse, "sale_course"), cart, pay, "20260310", "bucketed")
+        assert not [e for e in exchanges(detail) if "orderid" in e]
+        # A later session finds the files again.
+        spark.sql(f"DROP TABLE {loading.bucketed_name(warehouse, 'cart')}")
+        assert loading.read_bucketed(spark, warehouse, "cart").count() == counts["cart"].accepted
 
 
 def test_exam_reports_daily_rerun(spark, tables):

@@ -15,6 +15,7 @@ from learnlake.operators.joins import (
     broadcast_if_small,
     cogroup_lists,
     join_ip_range,
+    hot_keys,
     join_salted,
     merge_totals,
 )
@@ -58,6 +59,14 @@ def test_salted_join_equals_plain_join(spark):
     assert rows_of(join_salted(fact, dim, ["k"], "left", salts=5)) == rows_of(fact.join(dim, ["k"], "left"))
 
 
+def test_only_hot_keys_are_spread(spark):
+    fact = spark.range(10_000).selectExpr("if(id % 3 = 0, 7, id) as k", "id as v")
+    dim = spark.range(10_000).selectExpr("id as k", "concat('n', id) as name")
+    hot = hot_keys(fact, ["k"], 0.1)
+    assert spark.range(8).selectExpr("xxhash64(id) as h").collect()[7]["h"] in hot and len(hot) <= 10
+    assert rows_of(join_salted(fact, dim, ["k"], "left", salts=50, hot_share=0.1)) == rows_of(fact.join(dim, ["k"], "left"))
+
+
 def test_broadcast_if_small_falls_back(spark):
     df = spark.range(10)
     small = broadcast_if_small(df, max_rows=100)

@@ -5,12 +5,14 @@ Cart, course and payment rows built here are made up for the tests.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import pytest
 
 from learnlake import queries
 from learnlake.plans import sales
 from learnlake.tables import read_table
-from tests.conftest import assert_matches_sql, rows_of
+from tests.conftest import assert_matches_sql, exchanges, rows_of
 
 
 def test_matches_duckdb_sql(spark, tables, duck):
@@ -28,7 +30,7 @@ def inputs(spark, tables):
 def test_strategies_agree(inputs):
     courses, carts, pays, day = inputs
     base = rows_of(sales.sales_detail(courses, carts, pays, day, "shuffle"))
-    for strategy in ("broadcast", "salted", "auto"):
+    for strategy in ("broadcast", "salted", "auto", "bucketed"):
         assert rows_of(sales.sales_detail(courses, carts, pays, day, strategy, salts=7)) == base
 
 
@@ -42,7 +44,7 @@ def test_unmatched_cart_keeps_its_keys(spark):
                                         "coursemanager string, money decimal(10,4), dt string, dn string")
     pays = spark.createDataFrame([], "orderid string, paymoney decimal(10,4), discount decimal(10,4), "
                                      "createtime timestamp_ntz, dt string, dn string")
-    for strategy in ("shuffle", "broadcast", "salted"):
+    for strategy in ("shuffle", "broadcast", "salted", "bucketed"):
         row = sales.sales_detail(courses, carts, pays, "20260302", strategy).first()
         assert (row.courseid, row.orderid, row.dt, row.dn) == (99, "o1", "20260302", "webA")
 
@@ -51,3 +53,23 @@ def test_broadcast_plan_has_no_course_shuffle(inputs):
     courses, carts, pays, day = inputs
     plan = sales.sales_detail(courses, carts, pays, day, "broadcast")._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+@pytest.mark.parametrize(("name", "sql"), [("order_settlement", sales.ORDER_SETTLEMENT_SQL), ("course_sales_report", sales.COURSE_SALES_REPORT_SQL)])
+def test_order_reports_match_duckdb_sql(spark, tables, duck, name, sql):
+    assert_matches_sql(getattr(queries, name)(spark, tables), duck, sql)
+
+
+def test_orders_settle_without_a_shuffle(spark, tables):
+    assert exchanges(queries.order_settlement(spark, tables)) == []
+
+
+def test_orders_of_every_state(spark):
+    cart = "courseid bigint, orderid string, discount decimal(10,4), sellmoney decimal(10,4), createtime timestamp_ntz, dt string, dn string"
+    pay = "orderid string, paymoney decimal(10,4), discount decimal(10,4), createtime timestamp_ntz, dt string, dn string"
+    carts = spark.createDataFrame([(1, o, None, m, None, "20260302", "webA") for o, m in (
+        ("unpaid", None), ("paid", Decimal(5)), ("paid", Decimal(5)), ("repeated", Decimal(7)))], cart)
+    payments = spark.createDataFrame([(o, Decimal(m), None, None, d, "webA") for o, m, d in (
+        ("paid", 5, "20260303"), ("repeated", 7, "20260302"), ("repeated", 7, "20260303"), ("unordered", 1, "20260302"))], pay)
+    got = {r["orderid"]: (r["courses"], r["payments"], r["state"]) for r in sales.order_settlement(carts, payments).collect()}
+    assert got == {"unpaid": (1, 0, "unpaid"), "paid": (1, 1, "paid"), "repeated": (1, 2, "repeated"), "unordered": (0, 1, "unordered")}
