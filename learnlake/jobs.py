@@ -24,6 +24,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from learnlake.plans import exams, loading, members, sales, warehouse
+from learnlake.plans.activation import run_learner_activation
 from learnlake.session import get_session
 from learnlake.sources import feeds as fd
 from learnlake.streaming import jobs as stream_jobs
@@ -97,6 +98,7 @@ STREAMS = {
         r, a.out + "/watch_time", a.out + "/intervals", a.checkpoint, a.trigger),
     "watch_time_by_dimension": lambda r, a: stream_jobs.run_watch_time_by_dimension(
         r, a.out, a.checkpoint, a.trigger),
+    "learner_activation": lambda r, a: run_learner_activation(r, a.out + "/learners", a.out + "/activation", a.checkpoint, a.trigger),
     "topic_landing": lambda r, a: stream_jobs.run_topic_landing(r, a.out, a.checkpoint, a.trigger),
     "stream_error_lines": lambda r, a: stream_jobs.run_error_lines(r, a.out, a.checkpoint, a.trigger),
     "stream_word_count": lambda r, a: stream_jobs.run_word_count(r, a.out, a.checkpoint, trigger=a.trigger),
@@ -104,7 +106,7 @@ STREAMS = {
 STREAM_TOPICS = {
     "registrations_sliding": ["register"], "registrations_total": ["register"], "question_history": ["qz_log"],
     "knowledge_mastery": ["qz_log"], "knowledge_mastery_transactional": ["qz_log"],
-    "page_view_totals": ["page_view"], "page_funnel": ["page_view"], "province_totals": ["page_view"],
+    "learner_activation": ["register", "qz_log", "course_learn"], "page_view_totals": ["page_view"], "page_funnel": ["page_view"], "province_totals": ["page_view"],
     "video_watch_time": ["course_learn"], "watch_time_by_dimension": ["course_learn"],
 }
 BATCH_JOBS = ("member_detail_load", "exam_detail_load", "sales_detail_load", "member_profile",

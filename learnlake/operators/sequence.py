@@ -54,3 +54,25 @@ def with_next_event(df: DataFrame, keys: Sequence[str], time_col: str,
         out[f"{prefix}{c}"] = F.when(F.col("_is_last"), F.col("_next_first")[c]).otherwise(F.col(f"_n_{c}"))
     return joined.withColumns(out).drop(bucket, "_is_last", "_is_first", "_next_first",
                                         *[f"_n_{c}" for c in carry])
+
+
+def latest_before(events: DataFrame, marks: DataFrame, keys: Sequence[str], time_col: str, value: str,
+                  bucket_width: int) -> DataFrame:
+    """Add ``value`` of the latest mark at or before each event with the same ``keys``; NULL when there is none.
+
+    ``time_col`` is a number in both inputs.  Of marks at one time the greatest
+    ``value`` counts.  Keys are cut into buckets of ``bucket_width`` on the
+    time: the latest mark is found within each bucket, and what earlier
+    buckets end with comes from a small per-bucket summary, so a busy key is
+    spread over many tasks.
+    """
+    keys = list(keys)
+    both = (marks.select(*keys, time_col, F.col(value).alias("_mark"), F.lit(None).alias("_event"))
+            .unionByName(events.select(*keys, time_col, F.lit(None).alias("_mark"), F.struct(*events.columns).alias("_event")))
+            .withColumn("_at", F.floor(F.col(time_col) / F.lit(bucket_width))))
+    local = Window.partitionBy(*keys, "_at").orderBy(time_col, F.col("_event").isNotNull(), "_mark")
+    earlier = Window.partitionBy(*keys).orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
+    last = (both.groupBy(*keys, "_at").agg(F.max(F.when(F.col("_event").isNull(), F.struct(time_col, "_mark"))).alias("_last"))
+            .select(*keys, "_at", F.last("_last", ignorenulls=True).over(earlier)["_mark"].alias("_before")))
+    found = both.withColumn("_mark", F.last("_mark", ignorenulls=True).over(local)).where(F.col("_event").isNotNull())
+    return found.join(last, [*keys, "_at"], "left").select("_event.*", F.coalesce("_mark", "_before").alias(value))

@@ -221,6 +221,23 @@ def update_payment_history(previous: DataFrame, payments: DataFrame, vip_levels:
     return replace_payment_day(previous, payment_day(payments, vip_levels, dt), dt)
 
 
+def member_cohort_revenue(registrations: DataFrame, payments: DataFrame) -> DataFrame:
+    """Payers and revenue per registration day, site and days since registration.
+
+    A member is a (uid, dn) and belongs to the day of its earliest
+    registration; ``members`` counts the whole cohort.  Rows with uid 0 or
+    without a calendar day, payments before registration and payments of
+    members without one are ignored.
+    """
+    dated = lambda df: df.where(is_day("dt") & (F.col("uid") != 0)).withColumn("day", F.to_date("dt", "yyyyMMdd"))
+    joined = dated(registrations).groupBy("uid", "dn").agg(F.min("day").alias("cohort"))
+    sizes = joined.groupBy("cohort", "dn").agg(F.count("*").alias("members"))
+    spent = dated(payments).groupBy("uid", "dn", "day").agg(F.sum("paymoney").alias("paymoney"))
+    ages = (spent.join(joined, ["uid", "dn"]).withColumn("age", F.date_diff("day", "cohort")).where("age >= 0")
+            .groupBy("cohort", "dn", "age").agg(F.count("*").alias("payers"), F.sum("paymoney").cast("decimal(20,4)").alias("paymoney")))
+    return ages.join(sizes, ["cohort", "dn"]).select("cohort", "dn", "age", "members", "payers", "paymoney")
+
+
 def member_payment_cogroup(payments: DataFrame, registrations: DataFrame) -> DataFrame:
     """Per uid in either input: sorted payment amounts and sorted registration source names."""
     pays = payments.groupBy("uid").agg(F.array_sort(F.collect_list("paymoney")).alias("paymoneys"))
@@ -401,3 +418,14 @@ REGISTRATION_SOURCE_MAP_SQL = f"""WITH {_MEMBER_CTES},
 counts AS (SELECT dn, regsourcename, count(*) AS n FROM regs GROUP BY dn, regsourcename)
 SELECT dn, map_from_entries(list({{'k': regsourcename, 'v': n}})) AS source_counts FROM counts GROUP BY dn
 """
+
+MEMBER_COHORT_REVENUE_SQL = f"""WITH
+regs AS (SELECT uid, dn, min(try_strptime(dt, '%Y%m%d'))::DATE AS cohort FROM ({fd.feed_accepted_sql(fd.REGISTRATION)})
+         WHERE uid <> 0 AND regexp_full_match(dt, '[0-9]{{8}}') AND try_strptime(dt, '%Y%m%d') IS NOT NULL GROUP BY ALL),
+pays AS (SELECT uid, dn, try_strptime(dt, '%Y%m%d')::DATE AS day, paymoney FROM ({fd.feed_accepted_sql(fd.MEMBER_PAYMENT)})
+         WHERE uid <> 0 AND regexp_full_match(dt, '[0-9]{{8}}') AND try_strptime(dt, '%Y%m%d') IS NOT NULL),
+sizes AS (SELECT cohort, dn, count(*) AS members FROM regs GROUP BY ALL)
+SELECT cohort, dn, CAST(day - cohort AS INTEGER) AS age, any_value(members) AS members, count(DISTINCT uid) AS payers,
+  CAST(sum(paymoney) AS DECIMAL(20,4)) AS paymoney
+FROM pays JOIN regs USING (uid, dn) JOIN sizes USING (cohort, dn) WHERE day >= cohort GROUP BY cohort, dn, age
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnlake.operators.udaf import mean_by_key, register_user_mean
-from learnlake.plans import clickstream, exams, loading, members, metrics, sales, warehouse
+from learnlake.plans import activation, attribution, calibration, clickstream, exams, forecast, loading, members, metrics, sales, warehouse
 from learnlake.session import scratch_path, warehouse_dir
 from learnlake.sources import files
 from learnlake.sources import feeds as fd
@@ -80,6 +80,10 @@ def repartition_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clickstream.redistribute(actions.select("session_id", "line"), n=8, keys=["session_id"])
 
 
+def ad_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return attribution.ad_attribution(parse_ad_clicks(read_table(spark, tables_dir, "ad_click_log")), _actions(spark, tables_dir))
+
+
 # --- member warehouse ------------------------------------------------------
 
 def _latest_dt(df: DataFrame) -> str:
@@ -155,6 +159,16 @@ def registration_source_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     return members.registration_source_map(members.ingest_registration(read_table(spark, tables_dir, "member_feed")))
 
 
+def member_cohort_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    feed = read_table(spark, tables_dir, "member_feed")
+    return members.member_cohort_revenue(members.ingest_registration(feed), members.ingest_member_payment(feed))
+
+
+def payer_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    feed = read_table(spark, tables_dir, "member_feed")
+    return forecast.payer_forecast(members.ingest_registration(feed), members.ingest_member_payment(feed))
+
+
 # --- exam warehouse --------------------------------------------------------
 
 def _exam_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
@@ -244,6 +258,10 @@ def user_defined_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mean_by_key(answers, "paperviewid", "spendtime", "mean_spendtime")
 
 
+def question_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return calibration.question_calibration(ingest_answer(spark, tables_dir))
+
+
 # --- course sales ----------------------------------------------------------
 
 def sales_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -325,6 +343,10 @@ def watch_time_by_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.watch_time_by_dimension(topics.parse_plays(_records(spark, tables_dir)))
 
 
+def learner_activation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activation.learner_activation(_records(spark, tables_dir))
+
+
 def topic_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _records(spark, tables_dir).select("topic", "kafka_partition", "kafka_offset", "ts", "value")
 

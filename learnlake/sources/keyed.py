@@ -83,6 +83,14 @@ class KeyedTable:
         self._own: list[tuple[str, set[str]]] = []  # versions written by this object and the folders they name
         self._made: set[str] = set()
 
+    def _bucket(self):
+        return F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int") if self.keys else F.lit(0)
+
+    def stored_beside(self, rows: DataFrame) -> DataFrame | None:
+        """The stored rows of the buckets that keys in ``rows`` fall into; None before the first batch."""
+        touched = {r[0] for r in rows.select(self._bucket()).distinct().collect()}
+        return _rows(rows.sparkSession, self.path, _current(rows.sparkSession, self.path), touched)
+
     def write(self, rows: DataFrame, batch: int | None = None, combine: Callable[[DataFrame], DataFrame] | None = None,
               replace: bool = False, note: str | None = None) -> bool:
         """Put ``rows`` in place of stored rows with their keys; False if ``batch`` was written before.
@@ -97,7 +105,7 @@ class KeyedTable:
         if version and batch is not None and version[0]["writer"] == self.writer and version[0]["batch"] is not None \
                 and version[0]["batch"] >= batch:
             return False
-        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int") if self.keys else F.lit(0)
+        bucket = self._bucket()
         rows = rows.withColumn("_bucket", bucket).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             kept = []
