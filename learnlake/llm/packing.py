@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Documents are packed together once this many tokens have come in, which bounds a task's memory.
-WINDOW_TOKENS = 4_000_000
+WINDOW_TOKENS = 1_000_000
 
 
 class OpenRows:

@@ -6,8 +6,10 @@ mined completely at that lower support, and the union of what is frequent in
 some shard is then counted exactly over all texts.
 
 Shards are mined by hashed counters and the union is kept as a bit filter of
-fixed size.  Phrases that share a bit can only add candidates, never lose one;
-the exact count is over the phrases' own text.
+fixed size, without bits that all shards together hold too rarely.  Phrases
+that share a bit can only add candidates, never lose one; the exact count is
+over the phrases' own text.  ``FILTER_BITS`` suits some gigabytes of text; far
+larger corpora need more bits for the filter to spare them work.
 """
 
 from __future__ import annotations
@@ -77,8 +79,8 @@ def _slices(batch: pa.RecordBatch) -> Iterator[tuple[Grams, pa.Array]]:
         yield Grams(data, offsets, names[langs.indices.to_numpy()]), langs
 
 
-def _shard_hits(support: int):
-    """Filter bits of the runs of each slice, as (part, shard, bits), each named up to ``support`` times."""
+def _shard_hits(min_count: int):
+    """Filter bits of the runs of each slice, as (part, shard, bits), each named up to ``min_count`` times."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for grams, _ in _slices(batch):
@@ -86,8 +88,8 @@ def _shard_hits(support: int):
                 if not len(hashes):
                     continue
                 bits = np.sort((hashes >> np.uint64(64 - FILTER_BITS)).astype(np.uint32))
-                if len(bits) > support:  # sorted, so a bit's first mentions differ from what stands ``support`` places before
-                    bits = bits[np.concatenate([np.ones(support, bool), bits[support:] != bits[:-support]])]
+                if len(bits) > min_count:  # sorted, so a bit's first mentions differ from what stands ``min_count`` places before
+                    bits = bits[np.concatenate([np.ones(min_count, bool), bits[min_count:] != bits[:-min_count]])]
                 cuts = np.searchsorted(bits, np.arange(PARTS + 1) << _PART_BITS)
                 shard = int(hashes.min() % np.uint64(SHARDS))
                 inner = bits & np.uint32((1 << _PART_BITS) - 1)
@@ -98,29 +100,31 @@ def _shard_hits(support: int):
     return run
 
 
-def _frequent_bits(support: int):
-    """From rows sorted by (part, shard), the bits that some shard holds ``support`` times, as (part, filter)."""
+def _frequent_bits(support: int, min_count: int):
+    """From rows sorted by (part, shard), the bits with ``support`` in some shard and ``min_count`` in all, as (part, filter)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: np.ndarray | None = None
-        counts, key = np.zeros(1 << _PART_BITS, np.uint8), None
+        size, key = 1 << _PART_BITS, None
+        found, counts, total = np.zeros(size, bool), np.zeros(size, np.int32), np.zeros(size, np.int32)
 
-        def part_row(part):
-            return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([np.packbits(found).tobytes()], pa.binary())],
-                                              names=["part", "filter"])
+        def part_row(part: int) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([
+                pa.array([part], pa.int32()), pa.array([np.packbits(found & (total >= min_count)).tobytes()], pa.binary())], names=["part", "filter"])
         for batch in batches:
             for part, shard, blob in zip(*[c.to_pylist() for c in batch.columns], strict=True):
-                if key != (part, shard):
-                    if key is not None:
-                        found |= counts >= support
-                        if key[0] != part:
-                            yield part_row(key[0])
-                    if key is None or key[0] != part:
-                        found = np.zeros(1 << _PART_BITS, bool)
-                    counts[:], key = 0, (part, shard)
+                if key and key != (part, shard):
+                    found |= counts >= support
+                    total += counts
+                    np.minimum(total, min_count, out=total)
+                    counts[:] = 0
+                    if key[0] != part:
+                        yield part_row(key[0])
+                        found[:], total[:] = False, 0
+                key = part, shard
                 bits, times = np.unique(np.frombuffer(blob, np.uint32), return_counts=True)
-                counts[bits] = np.minimum(counts[bits] + times, support)
-        if key is not None:
+                counts[bits] = np.minimum(counts[bits] + times, min_count)
+        if key:
             found |= counts >= support
+            total += counts
             yield part_row(key[0])
     return run
 
@@ -156,10 +160,9 @@ def count_phrases(docs: DataFrame, min_count: int = 10, lang_col: str = "lang",
     """
     spark = docs.sparkSession
     rows = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.col(text_col).cast("string").alias("text"))
-    support = min((min_count - 1) // SHARDS + 1, 255)
-    parts = (rows.mapInArrow(_shard_hits(support), "part int, shard int, bits binary")
+    parts = (rows.mapInArrow(_shard_hits(min_count), "part int, shard int, bits binary")
              .repartition(PARTS, "part").sortWithinPartitions("part", "shard")
-             .mapInArrow(_frequent_bits(support), "part int, filter binary"))
+             .mapInArrow(_frequent_bits((min_count - 1) // SHARDS + 1, min_count), "part int, filter binary"))
     bits = bytearray(1 << (FILTER_BITS - 3))
     for r in parts.toLocalIterator():  # PARTS rows of fixed size
         size = len(r["filter"])

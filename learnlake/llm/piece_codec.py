@@ -24,6 +24,7 @@ from learnlake.llm import wordhash
 
 MARKER = "▁"
 SPACE, LINE_FEED = 0x20, 0x0A
+SLICE_BYTES = 1 << 18  # of text encoded at a time
 _BYTES = -2  # stands for a character written as byte pieces
 
 
@@ -296,7 +297,7 @@ def encode(docs: DataFrame, vocabulary: PieceVocabulary, text_col: str = "text",
     Null and empty texts have no ids.  All other columns and all rows stay.
     """
     def run(texts: pa.Array) -> Iterator[tuple[int, int, list[pa.Array]]]:
-        for at, to, data, offsets in wordhash.text_slices(texts):
+        for at, to, data, offsets in wordhash.text_slices(texts, SLICE_BYTES):
             yield at, to, [id_lists(*encode_texts(vocabulary, data, offsets))]
 
     return _with_column(docs, text_col, ids_col, "array<int>", run)
@@ -305,8 +306,8 @@ def encode(docs: DataFrame, vocabulary: PieceVocabulary, text_col: str = "text",
 def decode(docs: DataFrame, vocabulary: PieceVocabulary, ids_col: str = "token_ids", text_col: str = "decoded") -> DataFrame:
     """``docs`` with the column ``text_col`` decoded from ``ids_col``; null and empty lists give an empty text."""
     def run(lists: pa.Array) -> Iterator[tuple[int, int, list[pa.Array]]]:
-        for at in range(0, len(lists), 1000):
-            part = lists.slice(at, 1000)
+        for at in range(0, len(lists), 200):
+            part = lists.slice(at, 200)
             sizes = part.value_lengths().fill_null(0).to_numpy()
             ids = part.flatten().to_numpy(zero_copy_only=False)
             yield at, at + len(part), [pa.array(decode_ids(vocabulary, ids, np.concatenate([[0], np.cumsum(sizes)])), pa.string())]
