@@ -227,12 +227,16 @@ def weighted_answers(answers: DataFrame, dims: Mapping[str, DataFrame], dt: str)
 
 
 def _weighted_mean_decimal(value, weight, scale_in: int, precision: int, scale_out: int):
-    """Half-up mean of a decimal ``value`` with ``scale_in`` places, weights ``weight``, to ``scale_out`` places."""
-    units = (value * (10 ** scale_in)).cast("bigint")
-    num = F.sum(units * weight * (10 ** max(scale_out - scale_in, 0)))
+    """Half-up mean of a decimal ``value`` with ``scale_in`` places, weights ``weight``, to ``scale_out`` places.
+
+    Sums are wide enough for any values; a mean that the result type cannot hold is NULL.
+    """
+    wide = "decimal(38,0)"
+    num = F.sum((value * (10 ** scale_in)).cast("decimal(20,0)") * (weight * 10 ** max(scale_out - scale_in, 0)).cast("decimal(10,0)")).cast(wide)
     den = F.sum(F.when(value.isNotNull(), weight))
-    return F.when(den > 0, (div_half_up(num, den).cast("decimal(38,0)") / F.lit(10 ** scale_out)
-                            .cast("decimal(38,0)")).cast(f"decimal({precision},{scale_out})"))
+    fits = (den > 0) & (F.abs(num) < den.cast("decimal(19,0)") * F.lit(10 ** precision).cast("decimal(18,0)"))
+    mean = F.when(fits & (F.abs(num) < 2 ** 61), div_half_up(F.when(fits & (F.abs(num) < 2 ** 61), num), den))
+    return (mean.cast(wide) / F.lit(10 ** scale_out).cast(wide)).try_cast(f"decimal({precision},{scale_out})")
 
 
 def paper_averages(weighted: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnlake.plans import exams, members, sales
-from learnlake.sources.files import write_partitioned
+from learnlake.sources.files import write_day, write_partitioned
 from learnlake.sources.keyed import NEW, KeyedTable, read_keyed, read_keyed_if_present
 
 
@@ -51,7 +51,7 @@ def run_exam_reports(spark: SparkSession, t: Mapping[str, DataFrame], dt: str, r
     try:
         for name, report in exams.exam_reports(answers, dims, dt).items():
             path = _path(root, "ads", name)
-            write_partitioned(report, path, ["dt", "dn"])
+            write_day(report, path, dt)
             counts.append((name, dt, spark.read.schema(report.schema).parquet(path).where(F.col("dt") == dt).count()))
     finally:
         answers.unpersist()
@@ -61,17 +61,16 @@ def run_exam_reports(spark: SparkSession, t: Mapping[str, DataFrame], dt: str, r
 
 
 def build_member_day(spark: SparkSession, inputs: Mapping[str, DataFrame], dt: str, root: str) -> DataFrame:
-    """Write the member profile and its reports for ``dt``; return rows written per table."""
+    """Write the member profile, the top payers and six tables of member counts for ``dt``; return rows written per table."""
     profile = members.member_profile(dt=dt, **inputs).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         outputs = {
             "member_profile": ("dws", profile),
-            "member_count_reports": ("ads", members.member_count_reports(profile)),
             "top_paying_members": ("ads", members.top_paying_members(profile)),
-        }
+        } | {f"members_by_{c}": ("ads", members.members_by(profile, c)) for c in members.REPORT_COLUMNS}
         counts = []
         for name, (layer, df) in outputs.items():
-            write_partitioned(df, _path(root, layer, name), ["dt", "dn"])
+            write_day(df, _path(root, layer, name), dt)
             counts.append((name, dt, spark.read.schema(df.schema).parquet(_path(root, layer, name)).where(F.col("dt") == dt).count()))
     finally:
         profile.unpersist()

@@ -212,12 +212,26 @@ def one_json_object(text: str) -> str:
     """SQL condition: the column ``text`` holds exactly one JSON object and nothing else but white space.
 
     ``from_json`` reads the first object of a text and ignores what follows.
-    With one more element behind it, an array has two elements only if the
-    text is one value.
+    Put into an array before an end mark, the text is one value only if the
+    mark is the second element.
     """
     bare = f"btrim({text}, ' \\t\\r\\n')"
     return (f"coalesce(startswith({bare}, '{{') AND endswith({bare}, '}}') "
-            f"AND json_array_length(concat('[', {text}, ',0]')) = 2, false)")
+            f"AND get_json_object(concat('[', {text}, ',\"end of line\"]'), '$[1]') = 'end of line', false)")
+
+
+def _number_sql(f: Field, raw: str) -> str:
+    """A decimal field's text as the line has it, since ``from_json`` writes 0.0005 as 5.0E-4 and 1e2 as 100.0.
+
+    The number is searched in lines without inner objects; others are parsed
+    once more, so that only the outer object's value counts.
+    """
+    number = f'"({"|".join(f.json_keys)})"\\\\s*:\\\\s*(-?[0-9][-+.0-9eE]*)'
+    flat = f"coalesce(nullif(regexp_extract(line, '{number}', 2), ''), {raw})"
+    found = [f"variant_get(try_parse_json(line), '$.{k}')" for k in f.json_keys]
+    value = found[0] if len(found) == 1 else f"coalesce({', '.join(found)})"
+    outer = f"coalesce(if(schema_of_variant({value}) = 'DOUBLE', 'not plain', try_variant_get({value}, '$', 'string')), {raw})"
+    return f"if(instr(substring(line, instr(line, '{{') + 1), '{{') = 0, {flat}, {outer})"
 
 
 def _typed_sql(f: Field) -> tuple[str, str | None]:
@@ -229,9 +243,7 @@ def _typed_sql(f: Field) -> tuple[str, str | None]:
                 f"AND try_cast({raw} AS BIGINT) IS NOT NULL, false))")
     if f.kind == "dec":
         t = f"DECIMAL({f.precision},{f.scale})"
-        # from_json writes 0.0005 as 5.0E-4 and 1e2 as 100.0, so an unquoted number is taken as the line has it.
-        number = f'"({"|".join(f.json_keys)})"\\\\s*:\\\\s*(-?[0-9][-+.0-9eE]*)'
-        raw = f"coalesce(nullif(regexp_extract(line, '{number}', 2), ''), {raw})"
+        raw = _number_sql(f, raw)
         return (f"try_cast({raw} AS {t})",
                 f"({raw} IS NOT NULL AND NOT coalesce({raw} RLIKE '^-?[0-9]+(\\\\.[0-9]+)?$' "
                 f"AND try_cast({raw} AS {t}) IS NOT NULL, false))")

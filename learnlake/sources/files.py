@@ -77,6 +77,12 @@ def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], fmt
      .partitionBy(*partition_by).format(fmt).save(path))
 
 
+def write_day(df: DataFrame, path: str, dt: str) -> None:
+    """Replace all sites of business day ``dt``, also those that ``df`` no longer has, in a table by (dt, dn)."""
+    (df.where(F.col("dt") == dt).drop("dt").write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("dn").parquet(f"{path}/dt={dt}"))
+
+
 def write_compacted(df: DataFrame, path: str, partition_by: Sequence[str], files_per_partition: int = 4,
                     codec: str = "zstd") -> None:
     """Few, large, compressed files: at most ``files_per_partition`` files per output partition.

@@ -138,3 +138,11 @@ def test_reports_of_a_day_without_dimensions_are_empty(spark, tables, tmp_path):
     t = queries._exam_tables(spark, tables)
     counts = warehouse.run_exam_reports(spark, t, "19990101", str(tmp_path)).collect()
     assert len(counts) == 7 and all(r.rows == 0 for r in counts)
+
+
+def test_one_extreme_time_leaves_the_report_standing(spark):
+    rows = [(1, 2**63 - 1, 1), (1, 2**63 - 1, 5), (1, 10, 1), (2, 10, 1), (2, 15, 1), (3, None, 1)]
+    answers = spark.createDataFrame(rows, "paperviewid long, spendtime long, w long").selectExpr(
+        "*", "'p' as paperviewname", "'20260302' as dt", "'webA' as dn", "cast(64.25 as decimal(4,1)) as score")
+    got = {r["paperviewid"]: (r["avgscore"], r["avgspendtime"]) for r in exams.paper_averages(answers).collect()}
+    assert got == {1: (Decimal("64.3"), None), 2: (Decimal("64.3"), Decimal("12.5")), 3: (Decimal("64.3"), None)}

@@ -52,6 +52,15 @@ def test_a_line_is_exactly_one_object(spark):
     assert got == {1: Decimal("0.0005"), 2: Decimal("7.5"), 3: Decimal("123456.7891"), 4: Decimal("0.0005"), 5: Decimal("-2")}
 
 
+def test_only_values_of_the_outer_object_count(spark):
+    row = '{%s"uid":%d,"paymoney":%s,"dt":"20260302","dn":"webA"%s}'
+    good = [row % ('"extra":{"paymoney":5},', 1, '"7"', ""), row % ("", 2, "0.0005", ',"extra":[{"paymoney":1e2}]'), row % ('"extra":{"paymoney":1e2},', 3, "8.5", ""),
+            row % ('"extra":{"paymoney":9},', 4, "null", ""), row % ('"note":"a { b",', 5, "1.25", "")]
+    bad = [row % ('"extra":{},', 10, "1e2", ""), row % ("", 11, "1", "") + ",{}],{}", row % ("", 12, "1", "") + "],[{}"]
+    got = {r.uid: r.paymoney for r in fd.accepted_rows(_parse(spark, fd.MEMBER_PAYMENT, good + bad), fd.MEMBER_PAYMENT).collect()}
+    assert got == {1: Decimal("7"), 2: Decimal("0.0005"), 3: Decimal("8.5"), 4: None, 5: Decimal("1.25")}
+
+
 def test_a_topic_value_is_exactly_one_object(spark):
     view = '{"page_id":%d,"ip":"1.2.3.4"}'
     play = ('{"uid":%d,"cwareid":1,"videoid":1,"chapterid":1,"edutypeid":1,"subjectid":1,"speed":1,"ts":0,"te":9000,"ps":0,"pe":9,'
