@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from learnlake.llm import wordhash
 from learnlake.llm.components import connected_components
-from learnlake.llm.tables import saved
+from learnlake.llm.tables import saved, with_ids
 
 # 48 keys of 4 minima each: two sets with a similarity of 0.75 share none of
 # them with a probability of about 1e-8, and less the more alike they are.
@@ -213,5 +213,6 @@ def ngram_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 def _join_groups(docs: DataFrame, dealt: DataFrame, threshold: Fraction) -> DataFrame:
     """Join the documents of each (center, part) through a trie; returns edges (a, b)."""
-    rows = docs.join(dealt.withColumnRenamed("rep", "id"), "id").select("center", "part", "id", "probe", "text")
+    met = with_ids(docs, dealt.select("rep"))
+    rows = met.join(dealt.withColumnRenamed("rep", "id"), "id").select("center", "part", "id", "probe", "text")
     return rows.groupBy("center", "part").applyInArrow(lambda group: _linked(group, threshold), "a long, b long")

@@ -12,6 +12,7 @@ import pytest
 
 from learnlake.llm import (decontamination, license_scan, line_dedup, ngram_join, packing, page_text, piece_codec, quality_rules,
                            token_files, toxicity)
+from learnlake.llm.tables import with_ids
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "ru", "ten", "sol", "var", "pim") for b in ("da", "ne", "sto", "ri", "gul", "fe", "bo", "lan")]
 
@@ -209,3 +210,11 @@ def test_names_do_not_drop_articles(page):
 def test_article_keeps_sections_whose_ids_repeat_headings():
     page = '<article><h2 id="social-history">Social history</h2><section id="related-work"><p>Earlier work</section></article>'
     assert page_text.read_page(page)[0] == "Social history\nEarlier work"
+
+
+def test_id_filter_keeps_every_wanted_row(spark):
+    docs = spark.range(-50_000, 50_000).selectExpr("id", "'x' as text")
+    wanted = spark.range(-50_000, 50_000, 37).selectExpr("id as rep")
+    near = with_ids(docs, wanted)
+    assert near.join(wanted, near["id"] == wanted["rep"]).count() == wanted.count() <= near.count() < 1.1 * wanted.count()
+    assert with_ids(docs, wanted.limit(0)).count() == 0
