@@ -23,8 +23,9 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Remove passages that earlier documents hold, and documents of which nothing is left."""
-    # Written first: a filter on the new text would move below the step that makes it and cut every text anew for each line.
-    short = saved(line_dedup.remove_repeated_chunks(docs), "shortened-documents")
+    # A filter on the new text would move below the step that makes it and cut every text anew for each line, but not past an explode.
+    short = line_dedup.remove_repeated_chunks(docs)
+    short = short.select(F.explode(F.array(F.struct(*short.columns))).alias("row")).select("row.*")
     gone = (F.col("n_chunks_removed") > 0) & (F.btrim("text", F.lit(" \t\r\n")) == "")
     return short.filter(~F.coalesce(gone, F.lit(False))).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
@@ -34,6 +35,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
     groups = ngram_join.ngram_components(docs).filter("doc_id <> component_id").select("doc_id").distinct()
     kept = docs.join(groups, "doc_id", "left_anti").select(*docs.columns)
     twice = saved(docs.groupBy("doc_id").count().filter("count > 1 and doc_id is not null").select("doc_id"), "repeated-ids")
+    if not twice.take(1):
+        return kept
     return kept.join(twice, "doc_id", "left_anti").select(*docs.columns).union(
         kept.join(twice, "doc_id", "left_semi").select(*docs.columns).distinct())
 
