@@ -35,6 +35,15 @@ _BREAK = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 _GAP = _BREAK | np.isin(np.arange(256), list(b" \t"))
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """Sorted numbers as differences, first all low bytes, then all higher ones, which are mostly 0 and compress away."""
+    return np.diff(numbers, prepend=np.uint32(0)).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpacked(blob: bytes) -> np.ndarray:
+    return np.cumsum(np.ascontiguousarray(np.frombuffer(blob, np.uint8).reshape(4, -1).T).view("<u4").ravel())
+
+
 class Grams:
     """All runs of one to WIDEST words within the pieces of a slice of texts.
 
@@ -95,7 +104,7 @@ def _shard_hits(min_count: int):
                 inner = bits & np.uint32((1 << _PART_BITS) - 1)
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.arange(PARTS), pa.int32()), pa.array(np.full(PARTS, shard), pa.int32()),
-                    pa.array([inner[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary())],
+                    pa.array([_packed(inner[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary())],
                     names=["part", "shard", "bits"])
     return run
 
@@ -120,7 +129,7 @@ def _frequent_bits(support: int, min_count: int):
                         yield part_row(key[0])
                         found[:], total[:] = False, 0
                 key = part, shard
-                bits, times = np.unique(np.frombuffer(blob, np.uint32), return_counts=True)
+                bits, times = np.unique(_unpacked(blob), return_counts=True)
                 counts[bits] = np.minimum(counts[bits] + times, min_count)
         if key:
             found |= counts >= support
