@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from learnlake.llm import (decontamination, license_scan, line_dedup, ngram_join, packing, page_text, piece_codec, quality_rules,
                            token_files, toxicity)
@@ -207,6 +208,28 @@ def test_names_do_not_drop_articles(page):
     assert page_text.read_page(page)[0] == "Story"
 
 
+@pytest.mark.parametrize(("page", "text"), [
+    ("One <svg/>two", "One two"), ("One <svg><title>Logo</title><g><text>Logo</text></g></svg>two", "One two"),
+    ("\u0130\u0130 <script>x</script>One", "\u0130\u0130 One"), ('<p aria-hidden="false">One<p data-hidden="1">two<p title="hidden">three', "One\ntwo\nthree"),
+    ('One <span class="search-term">two</span>', "One two"), ('<section class="related-work">One</section><div class="related-posts">More</div>', "One"),
+    ("One <math><mi>x</mi></math> <object>two</object>", "One x two"), ("One <noscript>two", "One two"), ("One <noscript>On?</noscript>two", "One two"),
+    ('One<p hidden>two<p aria-hidden="true">three', "One"), ("<ScRiPt>x</sCrIpT >One", "One")])
+def test_article_loses_nothing_but_what_is_beside_it(page, text):
+    assert page_text.read_page(f"<nav>Menu</nav><article>{page}</article><p>Bye")[0] == text
+
+
+def test_recurring_elements_go_however_large_the_site_is(spark):
+    box = "<div><p>Follow our site</p></div>"
+    rows = [(i, f"//big.example/{i}", f"<body>{box if i < 5 else ''}<p>Story {i}</p><div>Last</div></body>" if i < 6 else f"<p>Text {i}") for i in range(200)]
+    rows += [(500, "//copies.example", f"<body>{box}<p>Copied</p></body>")] * 20  # equal pages are no template of each other
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = page_text.extract_main_text(pages.withColumns({"text": F.lit("x"), "host": F.lit(1), "mark": F.lit(2)})).collect()
+    texts = {r.page_id: r.text for r in got}
+    assert len(got) == 220 and texts[3] == "Story 3" and texts[5] == "Story 5" and texts[100] == "Text 100"
+    assert texts[500] == "Follow our site\nCopied"
+    assert page_text.extract_main_text(pages.limit(0)).count() == 0
+
+
 def test_article_keeps_sections_whose_ids_repeat_headings():
     page = '<article><h2 id="social-history">Social history</h2><section id="related-work"><p>Earlier work</section></article>'
     assert page_text.read_page(page)[0] == "Social history\nEarlier work"
