@@ -2,36 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from learnlake.llm.decontamination import item_sketches, send_if_small
+from learnlake.llm.license_notices import NOTICES
 from learnlake.llm.shingles import explode_shingles, word_array
 from learnlake.llm.tables import saved
 
-# Wordings in which public licences are applied to a work, by SPDX identifier.
-NOTICES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "you may not use this file except in compliance with the License. You may obtain a copy of the License at "
-                   "http://www.apache.org/licenses/LICENSE-2.0"),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "This project is licensed under the MIT License"),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-            "documentation files (the \"Software\"), to deal in the Software without restriction"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-                     "that the following conditions are met"),
-    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-                "Public License as published by the Free Software Foundation, either version 3 of the License"),
-    ("LGPL-3.0", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-]
-
 
 def notice_templates(spark: SparkSession) -> DataFrame:
     """The built-in notices as (license_id, text)."""
@@ -51,7 +29,10 @@ def scan_licenses(docs: DataFrame, templates: DataFrame, id_col: str = "doc_id",
     first_word, last_word, containment), one row per document and licence: the
     passage that holds the largest share of one of the licence's notices, the
     earliest one if several do, with at least ``threshold`` of the notice's
-    five-word shingles.
+    five-word shingles.  Licences share much of their wording: where notices of
+    several match overlapping passages, only the one counts that has the most
+    shingles found after those not found are subtracted, and of equal ones the
+    licence that sorts first.
 
     * Null, empty and short texts, templates under five words and null ids match nothing.
     * Rows that repeat an id count as one document.
@@ -82,8 +63,15 @@ def scan_licenses(docs: DataFrame, templates: DataFrame, id_col: str = "doc_id",
               .groupBy("doc", "license_id", "item_id", "size", "start", "words")
               .agg(F.count_distinct("shingle").alias("n"), F.min("at").alias("first"), F.max("at").alias("last"))
               .filter(F.col("n") >= F.lit(threshold) * F.col("size")))
-    best = F.struct((F.col("n") / F.col("size")).alias("share"), (-(F.col("start") + F.col("first"))).alias("first"),
-                    (F.col("start") + F.col("last") + 4).alias("last"))
-    return shared.groupBy("doc", "license_id").agg(F.max(best).alias("best")).select(
+    found = shared.select("doc", "license_id", (F.col("n") / F.col("size")).alias("share"), (2 * F.col("n") - F.col("size")).alias("score"),
+                          (F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("last") + 4).alias("last"))
+    # No passage is longer than a window, so rivals begin within its length; templates bound their number.
+    reach = 2 * (sizes.agg(F.max("size")).first()[0] or 0) + 4
+    near = Window.partitionBy("doc").orderBy("first").rangeBetween(-reach, reach)
+    rivals = F.collect_set(F.struct("license_id", "score", "first", "last")).over(near)
+    beaten = F.expr("""exists(rivals, r -> r.license_id <> license_id and r.first <= last and r.last >= first
+                              and (r.score > score or r.score = score and r.license_id < license_id))""")
+    best = F.struct("share", (-F.col("first")).alias("first"), "last")
+    return found.withColumn("rivals", rivals).filter(~beaten).groupBy("doc", "license_id").agg(F.max(best).alias("best")).select(
         F.col("doc").alias(id_col), "license_id", (-F.col("best.first")).alias("first_word"),
         F.col("best.last").alias("last_word"), F.col("best.share").alias("containment"))

@@ -98,6 +98,28 @@ def test_licenses(spark):
     assert {(r.doc_id, r.license_id) for r in found.collect()} == {(1, "Apache-2.0"), (4, "MIT"), (5, "CC-BY-NC-4.0")}
 
 
+def test_licenses_are_told_apart_and_found_when_damaged(spark):
+    notices = license_scan.notice_templates(spark).collect()
+    rows, want = [], set()
+    for i, n in enumerate(notices):
+        words = re.sub("[^a-z0-9]+", " ", n.text.lower()).split()
+        for k, damaged in enumerate((False, True)):
+            if damaged and len(words) < 30:
+                continue
+            own = list(words)
+            if damaged:  # one word less ends at most five shingles
+                own[1] = "changed"
+            rows.append((2 * i + k, f"{prose(i, 80)} zz {' '.join(own)} zz {prose(i + 1, 80)}"))
+            want.add((2 * i + k, n.license_id))
+    # Two places: the longer notice of one licence resembles that of the other.
+    rows.append((1000, notices[[n.license_id for n in notices].index("GPL-2.0")].text + prose(5, 300)
+                 + "\nThis work is licensed under the GNU General Public License, version 3."))
+    found = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"), license_scan.notice_templates(spark))
+    assert {(r.doc_id, r.license_id) for r in found.collect()} == want | {(1000, "GPL-2.0"), (1000, "GPL-3.0")}
+    empty = spark.createDataFrame([], "doc_id long, text string")
+    assert license_scan.scan_licenses(empty, license_scan.notice_templates(spark)).count() == 0
+
+
 def test_repeated_passages_go_once(spark):
     lines = [f"{prose(i, 9)}".replace("\n", "") for i in range(60)]
     passage = "\n".join(lines[:12])
