@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from learnlake.llm import piece_codec, wordhash
+
+_PACKED = "input_ids array<int>, doc_ids array<long>, parts array<int>, cu_seqlens array<int>, position_ids array<int>"
 # Documents are packed together once this many tokens have come in, which bounds a task's memory.
 WINDOW_TOKENS = 1_000_000
 
@@ -62,20 +65,8 @@ def best_fit(sizes: np.ndarray, length: int) -> tuple[np.ndarray, int]:
     return where, n
 
 
-def pack(tokens: DataFrame, length: int = 2048, pad_id: int = 0, id_col: str = "doc_id", ids_col: str = "token_ids",
-         window_tokens: int = WINDOW_TOKENS) -> DataFrame:
-    """Rows of exactly ``length`` token ids that hold whole documents where possible.
-
-    Returns (input_ids, doc_ids, parts, cu_seqlens, position_ids).  Segment i
-    of a row is ``input_ids[cu_seqlens[i]:cu_seqlens[i + 1]]`` and belongs to
-    ``doc_ids[i]``; positions start at 0 in each segment.  A document longer
-    than a row is split into full rows and a rest, numbered in ``parts``, so
-    its segments in that order are the document.  Room after the last segment
-    holds ``pad_id`` at positions from 0.
-
-    Documents with null or empty ids give no segment; a null id stays null.
-    Equal rows are packed as often as they occur.  Other columns are ignored.
-    """
+def _packer(length: int, pad_id: int, window_tokens: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function from batches of (id, token ids) to batches of packed rows."""
     def rows(ids: pa.Array, lists: pa.ListArray) -> pa.RecordBatch:
         sizes = lists.value_lengths().fill_null(0).to_numpy().astype(np.int64)
         flat = lists.flatten().to_numpy(zero_copy_only=False)
@@ -119,5 +110,39 @@ def pack(tokens: DataFrame, length: int = 2048, pad_id: int = 0, id_col: str = "
             table = pa.Table.from_batches(held).combine_chunks()
             yield rows(*(c.chunk(0) for c in table.columns))
 
+    return run
+
+
+def pack(tokens: DataFrame, length: int = 2048, pad_id: int = 0, id_col: str = "doc_id", ids_col: str = "token_ids",
+         window_tokens: int = WINDOW_TOKENS) -> DataFrame:
+    """Rows of exactly ``length`` token ids that hold whole documents where possible.
+
+    Returns (input_ids, doc_ids, parts, cu_seqlens, position_ids).  Segment i
+    of a row is ``input_ids[cu_seqlens[i]:cu_seqlens[i + 1]]`` and belongs to
+    ``doc_ids[i]``; positions start at 0 in each segment.  A document longer
+    than a row is split into full rows and a rest, numbered in ``parts``, so
+    its segments in that order are the document.  Room after the last segment
+    holds ``pad_id`` at positions from 0.
+
+    Documents with null or empty ids give no segment; a null id stays null.
+    Equal rows are packed as often as they occur.  Other columns are ignored.
+    """
     return tokens.select(F.col(id_col).cast("long").alias("id"), F.col(ids_col).cast("array<int>").alias("ids")).mapInArrow(
-        run, "input_ids array<int>, doc_ids array<long>, parts array<int>, cu_seqlens array<int>, position_ids array<int>")
+        _packer(length, pad_id, window_tokens), _PACKED)
+
+
+def pack_texts(docs: DataFrame, vocabulary: piece_codec.PieceVocabulary, length: int = 2048, pad_id: int = 0, id_col: str = "doc_id",
+               text_col: str = "text", window_tokens: int = WINDOW_TOKENS) -> DataFrame:
+    """The same rows as ``pack`` makes of encoded texts, without moving the token ids between two steps.
+
+    Null and empty texts give no segment.
+    """
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, to, data, offsets in wordhash.text_slices(batch.column(1), piece_codec.SLICE_BYTES):
+                ids = piece_codec.id_lists(*piece_codec.encode_texts(vocabulary, data, offsets))
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, to - at), ids], names=["id", "ids"])
+
+    packed = _packer(length, pad_id, window_tokens)
+    return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(
+        lambda batches: packed(encoded(batches)), _PACKED)

@@ -44,8 +44,7 @@ def piece_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents as training sequences of 2,048 token ids."""
     vocabulary = piece_codec.load_vocabulary(piece_codec.default_model())
-    docs = corpus_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return packing.pack(piece_codec.encode(docs, vocabulary).select("doc_id", "token_ids"))
+    return packing.pack_texts(corpus_table(spark, tables_dir, "documents"), vocabulary)
 
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -157,16 +157,16 @@ def test_pieces_round_trip_and_pack(docs, corpus, vocabulary):
     tokens = piece_codec.encode(docs.select("doc_id", "text"), vocabulary).cache()
     for r in piece_codec.decode(tokens, vocabulary).collect():
         assert r.decoded == (r.text or "")
-    packed = packing.pack(tokens, length=64, window_tokens=5_000).collect()
-    parts = {}
-    for r in packed:
-        assert len(r.input_ids) == len(r.position_ids) == 64
-        for i, part, a, b in zip(r.doc_ids, r.parts, r.cu_seqlens[:-1], r.cu_seqlens[1:], strict=True):
-            parts.setdefault(i, []).append((part, tuple(r.input_ids[a:b])))
-            assert r.position_ids[a:b] == list(range(b - a))
     unique = [i for i, n in Counter(i for i, _ in corpus).items() if n == 1]
     whole = {r.doc_id: r.token_ids for r in tokens.collect()}
-    assert all([x for _, p in sorted(parts.get(i, [])) for x in p] == whole[i] for i in unique)
+    for packed in (packing.pack(tokens, length=64, window_tokens=5_000), packing.pack_texts(docs, vocabulary, length=64, window_tokens=5_000)):
+        parts = {}
+        for r in packed.collect():
+            assert len(r.input_ids) == len(r.position_ids) == 64
+            for i, part, a, b in zip(r.doc_ids, r.parts, r.cu_seqlens[:-1], r.cu_seqlens[1:], strict=True):
+                parts.setdefault(i, []).append((part, tuple(r.input_ids[a:b])))
+                assert r.position_ids[a:b] == list(range(b - a))
+        assert all([x for _, p in sorted(parts.get(i, [])) for x in p] == whole[i] for i in unique)
 
 
 def test_flat_files_are_counted_across_blocks(spark, tmp_path):
