@@ -199,6 +199,26 @@ def test_quality_rejects_what_labels_call_bad(spark):
     assert not any(r.base_failed for r in got) and not kept & set(range(300, 340)) and len(kept) >= 297
 
 
+def test_quality_learns_from_every_label(spark):
+    # Texts of drawn words, made up for this test; the only bad document is all capitals.
+    words = F.array(*[F.lit(w) for w in WORDS])
+    drawn = F.transform(F.sequence(F.lit(1), F.lit(60)), lambda k: F.get(words, F.pmod(F.xxhash64("doc_id", k), F.lit(64)).cast("int")))
+    text = F.array_join(drawn, " ")
+    bad = F.col("doc_id") == 6
+    docs = spark.range(30_000).toDF("doc_id").withColumn("text", F.when(bad, F.upper(text)).otherwise(text))
+    got = quality_rules.judge_quality(docs, docs.select("doc_id", (~bad).cast("int").alias("quality")))
+    gone = {r.doc_id for r in got.filter("not kept").collect()}
+    assert 6 in gone and len(gone) <= 1 + 0.002 * 30_000
+
+
+def test_quality_model_depends_on_shares_not_on_numbers(spark):
+    rows = [(i, prose(i, 120) if i % 10 else prose(i, 120).upper()) for i in range(300)]
+    labels = spark.createDataFrame([(i, int(i % 10 > 0)) for i in range(300)], "doc_id long, quality int")
+    once = spark.createDataFrame(rows, "doc_id long, text string")
+    a, b = ({(r.doc_id, r.oddness, r.kept) for r in quality_rules.judge_quality(d, labels).collect()} for d in (once, once.union(once).union(once)))
+    assert a == b and len(a) == 300
+
+
 def test_toxicity_on_documents_it_has_not_seen(spark):
     # "grobnik" and "zlotz" are insults made up for this test.
     rows = [(i, prose(i, 80) + (" you grobnik" + prose(i + 1000, 20) + " zlotz" if i % 4 == 0 else "")) for i in range(600)] + [(9999, None)]
